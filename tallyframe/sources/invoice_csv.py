@@ -18,10 +18,12 @@ from tallyframe.sources.lines import read_numbered_lines, split_whole_files
 # Header line of every day file, in column order.
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 FIELD_NAMES = HEADER.split(",")
-# One CSV field: quoted (commas and doubled quotes allowed inside) or unquoted (neither).
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# One CSV field: quoted (commas and doubled quotes allowed inside) or unquoted (neither). The
+# quantifiers are possessive: the grammar never needs to backtrack, and without them Java's
+# regex engine recurses once per character and overflows its stack on very long fields.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 # A whole line of exactly eight fields, each captured.
-LINE_SHAPE = "^" + ",".join([f"({FIELD})"] * len(FIELD_NAMES)) + "$"
+LINE_SHAPE = "^" + ",".join([f"({FIELD})"] * len(FIELD_NAMES)) + r"\z"
 QUANTITY_SHAPE = r"^[+-]?[0-9]+$"
 PRICE_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 CUSTOMER_SHAPE = r"^[+-]?[0-9]+(\.0*)?$"
@@ -44,7 +46,7 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 def _unquote(raw: Column) -> Column:
     """Field text: quotes removed and doubled quotes undone for a quoted field; unquoted as is."""
-    inner = F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1), '""', '"')
     return F.when(raw.startswith('"'), inner).otherwise(raw)
 
 
@@ -58,7 +60,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Returns the output columns plus ``line`` (the text as read) and ``reason``, which is null for a
     valid line. Blank lines and header lines are left out.
     """
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), "^\ufeff", "")
+    # Exactly one trailing carriage return (\z is the very end; $ would also match before it).
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), "^\ufeff", "")
     data = lines.select("file_name", "line_no", "line", text.alias("_text")).where(
         ~F.col("_text").rlike(r"^\s*$") & (F.col("_text") != HEADER)
     )

@@ -50,7 +50,7 @@ def split_whole_files(files: DataFrame, name_depth: int = 2) -> DataFrame:
     complete files, so splitting each one at ``\\n`` numbers its lines directly. One final line
     terminator does not start another line.
     """
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     pieces = files.select(
         relative_name(F.col("_metadata.file_path"), name_depth).alias("file_name"),
         F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),

@@ -32,10 +32,14 @@ def daily_totals(lines: DataFrame) -> DataFrame:
 
 def _publisher(table: str):
     def publish(batch: DataFrame, epoch: int) -> None:
-        changed = batch.select(*TOTAL_COLUMNS)
-        rows = changed.count()
-        target = f"{table.rstrip('/')}/epoch={epoch}/attempt={uuid.uuid4().hex}"
-        changed.withColumn("declared_rows", F.lit(rows)).write.mode("errorifexists").parquet(target)
+        # The batch is used twice (count, then write); keep it so the aggregation runs once.
+        changed = batch.select(*TOTAL_COLUMNS).persist()
+        try:
+            rows = changed.count()
+            target = f"{table.rstrip('/')}/epoch={epoch}/attempt={uuid.uuid4().hex}"
+            changed.withColumn("declared_rows", F.lit(rows)).write.mode("errorifexists").parquet(target)
+        finally:
+            changed.unpersist()
 
     return publish
 

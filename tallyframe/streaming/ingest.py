@@ -41,7 +41,9 @@ def start_invoice_csv_ingest(
     ``quarantine``. ``checkpoint`` keeps the progress of both streams.
     """
     parsed = invoice_csv.parse_whole_files(_whole_files(spark, pattern, files_per_batch))
-    valid = invoice_csv.valid_rows(parsed).withColumn("invoice_day", F.to_date("invoice_ts"))
+    # One task per day and batch writes that day's rows, instead of every task writing a file
+    # for every day it happens to hold.
+    valid = invoice_csv.valid_rows(parsed).withColumn("invoice_day", F.to_date("invoice_ts")).repartition("invoice_day")
     return [
         _start(valid, table, f"{checkpoint}/valid", ["invoice_day"]),
         _start(invoice_csv.quarantined_rows(parsed), quarantine, f"{checkpoint}/quarantine"),

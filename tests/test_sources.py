@@ -41,6 +41,8 @@ CSV_LINES = [
     "2,10019,CUP,+4,12/31/2021 23:59,-1.25,77.00,Spain",
     "2,10019,CUP,+4,12/31/2021 23:59,-1.25,77.00,Spain",
     "   ",
+    '3,10020,"' + "VERY LONG, ""QUOTED"" TEXT " * 4000 + '",1,3/1/2021 8:24,1.0,,Spain',
+    '3,10021,"' + "UNTERMINATED LONG TEXT " * 4000 + ",1,3/1/2021 8:24,1.0,,Spain",
 ]
 
 
@@ -107,6 +109,7 @@ def test_csv_lines_typed_and_quarantined(spark, tmp_path):
     quarantined = {(r.file_name, r.line_no) for r in quarantine.collect()}
     assert ("feed1/2021-03-01.csv", 8) in quarantined and ("feed1/2021-03-01.csv", 9) in quarantined
     skipped = {("feed1/2021-03-01.csv", n) for n in (1, 6, 7, 24)} | {("feed2/2021-03-01.csv", 1)}
+    assert ("feed1/2021-03-01.csv", 26) in quarantined and ("feed1/2021-03-01.csv", 25) not in quarantined
     assert not skipped & quarantined
     rows = {(r.file_name, r.line_no) for r in valid.collect()}
     assert len(rows | quarantined | skipped) == sum(len(v) for v in files.values())
