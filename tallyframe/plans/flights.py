@@ -200,3 +200,21 @@ SELECT file_name, line_no,
        CASE WHEN ok THEN json_extract_string(line, '$.count') END AS count_tuple
 FROM (SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE FALSE END AS ok FROM flight_json_lines)
 """
+
+
+def flight_column_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """One projection showing the column forms: a renamed column, a copy under a name with a
+    blank and a dash (quoted with backticks in SQL text), a literal, a cast, and a dropped column."""
+    routes = flight_summary(spark, folder).withColumn("This Long Column-Name", F.expr("origin_country_name"))
+    shaped = routes.selectExpr(
+        "*", "`This Long Column-Name` AS `new col`", "1 AS One", "CAST(count AS string) AS count_text"
+    )
+    return shaped.withColumnRenamed("dest_country_name", "dest").drop("file_name")
+
+
+FLIGHT_COLUMN_FORMS_SQL = """
+SELECT dest_country_name AS dest, origin_country_name, "count",
+       origin_country_name AS "This Long Column-Name", origin_country_name AS "new col",
+       1 AS One, CAST("count" AS VARCHAR) AS count_text
+FROM flight_summary
+"""

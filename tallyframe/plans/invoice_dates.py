@@ -89,3 +89,44 @@ def invoice_date_filter(spark: SparkSession, folder: str) -> DataFrame:
 INVOICE_DATE_FILTER_SQL = f"""
 SELECT *, {INVOICE_DAY} AS day FROM invoice_lines WHERE {INVOICE_DAY} > DATE '2023-02-20'
 """
+
+
+def invoice_day_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day from the first to the last invoice day, with its line count, total quantity (0 for
+    days without lines) and the day's start as a timestamp.
+
+    The first and last day, two values, are computed first; ``spark.range`` then generates the
+    calendar in parallel, and the daily totals are joined to it.
+    """
+    dated = invoice_lines(spark, folder).select(dates.invoice_day("invoice_date").alias("date"), "quantity")
+    daily = dated.where(F.col("date").isNotNull()).groupBy("date").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("total_quantity")
+    )
+    first, last = daily.agg(F.min("date"), F.max("date")).collect()[0]
+    days = 0 if first is None else (last - first).days + 1
+    calendar = spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
+    joined = calendar.join(daily, "date", "left")
+    return joined.select(
+        "date",
+        F.coalesce("line_count", F.lit(0)).alias("line_count"),
+        F.coalesce("total_quantity", F.lit(0)).cast("bigint").alias("total_quantity"),
+        dates.parse_timestamp("date", "yyyy-dd-MM").alias("day_start"),
+    )
+
+
+INVOICE_DAY_CALENDAR_SQL = f"""
+WITH d AS (SELECT {INVOICE_DAY} AS date, quantity FROM invoice_lines),
+     daily AS (SELECT date, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS total_quantity
+               FROM d WHERE date IS NOT NULL GROUP BY date),
+     cal AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM daily)
+SELECT cal.date, coalesce(line_count, 0) AS line_count, coalesce(total_quantity, 0) AS total_quantity,
+       CAST(cal.date AS TIMESTAMP) AS day_start
+FROM cal LEFT JOIN daily ON cal.date = daily.date
+"""
+
+
+def invoice_load_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines stamped with the load date and time; both are fixed once for the whole query."""
+    lines = invoice_lines(spark, folder).select("invoice_no", "stock_code", "file_name")
+    today, now = dates.clock_columns()
+    return lines.select("*", today.alias("loaded_on"), now.alias("loaded_at"))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.plans import flights, invoice_layout, invoice_nulls, invoice_stats
+from tallyframe.plans import flights, invoice_dates, invoice_layout, invoice_nulls, invoice_stats
 from tallyframe.sources.tables import flight_summary, invoice_lines
 
 FOLDERS = ("sf0.001", "odd")
@@ -158,3 +158,10 @@ def test_repartition_by_dest_keeps_each_destination_together(spark, folder):
     rows = flights.flight_repartition_by_dest(spark, folder).collect()
     assert all(r.partition_count == 1 for r in rows)
     assert sum(r.row_count for r in rows) == flight_summary(spark, folder).count()
+
+
+def test_load_stamp_is_one_value_per_query(spark, folder):
+    df = invoice_dates.invoice_load_stamp(spark, folder)
+    stamps = df.select("loaded_on", "loaded_at").distinct().collect()
+    assert len(stamps) == 1
+    assert df.count() == invoice_lines(spark, folder).count()
