@@ -16,7 +16,7 @@ from tallyframe.functions._cols import as_col
 # Spark pattern for invoice times: unpadded month, day and hour, two-digit minute.
 INVOICE_TIME_PATTERN = "M/d/yyyy H:mm"
 # The exact shape the pattern must cover; Spark alone would accept, for instance, a five-digit year.
-INVOICE_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+INVOICE_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 
 def parse_invoice_time(text: str | Column) -> Column:

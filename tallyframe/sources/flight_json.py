@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyframe.functions.json import looks_like_object
+from tallyframe.sources.invoice_csv import once_per_row
 from tallyframe.sources.lines import read_numbered_lines, split_whole_files
 
 # Field metadata carried by the declared count column.
@@ -57,16 +58,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~names_ok, F.lit("country name is not a string"))
     )
     year = F.regexp_extract("file_name", r"([0-9]{4})-summary\.json$", 1).try_cast("int")
-    return parsed.select(
+    typed = F.struct(
         F.col("_j.DEST_COUNTRY_NAME").alias("dest_country_name"),
         F.col("_j.ORIGIN_COUNTRY_NAME").alias("origin_country_name"),
-        F.col("_j.count").alias("count", metadata=COUNT_METADATA),
+        F.col("_j.count").alias("count"),
         year.alias("year"),
-        "file_name",
-        "line_no",
-        "line",
+        F.col("file_name"),
+        F.col("line_no"),
+        F.col("line"),
         reason.alias("reason"),
     )
+    rows = once_per_row(parsed, typed)
+    return rows.withColumn("count", F.col("count").alias("count", metadata=COUNT_METADATA))
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:

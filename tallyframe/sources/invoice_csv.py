@@ -22,11 +22,13 @@ FIELD_NAMES = HEADER.split(",")
 # quantifiers are possessive: the grammar never needs to backtrack, and without them Java's
 # regex engine recurses once per character and overflows its stack on very long fields.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-# A whole line of exactly eight fields, each captured.
-LINE_SHAPE = "^" + ",".join([f"({FIELD})"] * len(FIELD_NAMES)) + r"\z"
-QUANTITY_SHAPE = r"^[+-]?[0-9]+$"
-PRICE_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-CUSTOMER_SHAPE = r"^[+-]?[0-9]+(\.0*)?$"
+# A whole line of exactly eight fields (\z is the very end of the text).
+LINE_SHAPE = "^" + ",".join([FIELD] * len(FIELD_NAMES)) + r"\z"
+# One field with the comma before it; a comma put before the line makes every field match this.
+FIELD_AFTER_COMMA = f",({FIELD})"
+QUANTITY_SHAPE = r"^[+-]?[0-9]+\z"
+PRICE_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+CUSTOMER_SHAPE = r"^[+-]?[0-9]+(\.0*)?\z"
 
 # Typed columns of an ingested line, in output order.
 OUTPUT_COLUMNS = (
@@ -46,31 +48,31 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 def _unquote(raw: Column) -> Column:
     """Field text: quotes removed and doubled quotes undone for a quoted field; unquoted as is."""
-    inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1), '""', '"')
+    inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
     return F.when(raw.startswith('"'), inner).otherwise(raw)
 
 
-def _quoted(raw: Column) -> Column:
-    return raw.startswith('"')
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type every data line of ``(file_name, line_no, line)`` rows and name what is wrong with it.
 
     Returns the output columns plus ``line`` (the text as read) and ``reason``, which is null for a
-    valid line. Blank lines and header lines are left out.
+    valid line. Blank lines and header lines are left out. One regular-expression pass checks the
+    shape of the line and one more splits it into its fields.
     """
     # Exactly one trailing carriage return (\z is the very end; $ would also match before it).
     text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), "^\ufeff", "")
     data = lines.select("file_name", "line_no", "line", text.alias("_text")).where(
-        ~F.col("_text").rlike(r"^\s*$") & (F.col("_text") != HEADER)
+        ~F.col("_text").rlike(r"^\s*\z") & (F.col("_text") != HEADER)
     )
-    shaped = data.withColumn("_shaped", F.col("_text").rlike(LINE_SHAPE))
-    raw = [F.regexp_extract("_text", LINE_SHAPE, i + 1) for i in range(len(FIELD_NAMES))]
-    fields = shaped.select(
-        "file_name", "line_no", "line", "_shaped", *[r.alias(f"_raw{i}") for i, r in enumerate(raw)]
+    split = data.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.col("_text").rlike(LINE_SHAPE).alias("_shaped"),
+        F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(FIELD_AFTER_COMMA), 1).alias("_raw"),
     )
-    val = {name: _unquote(F.col(f"_raw{i}")) for i, name in enumerate(FIELD_NAMES)}
+    raw = {name: F.get(F.col("_raw"), i) for i, name in enumerate(FIELD_NAMES)}
+    val = {name: _unquote(r) for name, r in raw.items()}
     quantity_ok = val["Quantity"].rlike(QUANTITY_SHAPE) & val["Quantity"].try_cast("int").isNotNull()
     ts = parse_invoice_time(val["InvoiceDate"])
     price_ok = val["UnitPrice"].rlike(PRICE_SHAPE)
@@ -84,13 +86,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~price_ok, F.lit("unit price is not a decimal number"))
         .when(~customer_ok, F.lit("customer id is not a whole number"))
     )
-    description = F.when((F.col("_raw2") == "") & ~_quoted(F.col("_raw2")), F.lit(None).cast("string")).otherwise(
-        val["Description"]
-    )
+    # An empty unquoted description is missing; a quoted empty one ("") is the empty string.
+    description = F.when(raw["Description"] == "", F.lit(None).cast("string")).otherwise(val["Description"])
     customer = F.when(val["CustomerID"] == "", F.lit(None).cast("bigint")).otherwise(
         F.regexp_extract(val["CustomerID"], r"^([+-]?[0-9]+)", 1).try_cast("bigint")
     )
-    return fields.select(
+    typed = F.struct(
         val["InvoiceNo"].alias("invoice_no"),
         val["StockCode"].alias("stock_code"),
         description.alias("description"),
@@ -99,11 +100,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         val["UnitPrice"].try_cast("double").alias("unit_price"),
         customer.alias("customer_id"),
         val["Country"].alias("country"),
-        "file_name",
-        "line_no",
-        "line",
+        F.col("file_name"),
+        F.col("line_no"),
+        F.col("line"),
         reason.alias("reason"),
     )
+    return once_per_row(split, typed)
+
+
+def once_per_row(df: DataFrame, row: Column) -> DataFrame:
+    """Expand a struct expression into columns, evaluating it exactly once per input row.
+
+    Spark would otherwise push a later filter on one of the fields (such as ``reason``) below the
+    projection and re-evaluate the whole parse inside the filter. A generator is not crossed by
+    such filters, so the parse runs once and both the valid and the quarantined rows reuse it.
+    """
+    return df.select(F.inline(F.array(row)))
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
