@@ -1,10 +1,17 @@
 """Raw text files as ``(file_name, line_no, line)`` rows.
 
 Spark's text source splits large files into blocks that different tasks read, and it does not
-number lines. ``read_numbered_lines`` numbers them without reading any file in one piece: every
-line gets a per-task sequence number, a small table of lines per (file, block) gives each block's
-offset within its file, and a join adds the offsets back. Lines end at ``\\n`` only, so a
-carriage return before it stays part of the line, where the parsers can see it.
+number lines. ``read_numbered_lines`` numbers them without reading any file in one piece:
+
+1. Every line gets a per-task sequence number.
+2. A small table of lines per (file, block) gives each block's offset within its file.
+3. A join adds the offsets back.
+
+The block table has one row per file block, a tiny fraction of the lines. It is written once with
+``checkpoint()``, so it is computed a single time and survives the loss of executors. When its row
+count is within ``BROADCAST_BLOCKS`` it is broadcast, and the lines are joined where they were
+read, without a shuffle; a larger table is joined with a shuffle instead. Lines end at ``\\n``
+only, so a carriage return before it stays part of the line, where the parsers can see it.
 """
 
 from __future__ import annotations
@@ -12,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Largest (file, block) table joined by broadcast: about 100 bytes a row, so some 50 MB.
+BROADCAST_BLOCKS = 500_000
+
 
 def relative_name(path: Column, depth: int) -> Column:
     """The last ``depth`` components of a file path, e.g. ``feed000/2021-03-01.csv`` for 2."""
@@ -34,8 +44,11 @@ def read_numbered_lines(spark: SparkSession, pattern: str, name_depth: int = 2)
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_lines")
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = raw.join(offsets, ["_path", "_block"], "inner")
+    offsets = blocks.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
+    ).checkpoint()
+    small = offsets.count() <= BROADCAST_BLOCKS
+    numbered = raw.join(F.broadcast(offsets) if small else offsets, ["_path", "_block"], "inner")
     return numbered.select(
         relative_name(F.col("_path"), name_depth).alias("file_name"),
         (F.col("_before") + F.col("_seq") - F.col("_first") + 1).alias("line_no"),
