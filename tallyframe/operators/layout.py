@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +36,16 @@ def sort_each_partition(df: DataFrame, *cols) -> DataFrame:
 def with_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Add a unique, non-negative 64-bit id that increases within each partition (not consecutive)."""
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+@contextmanager
+def materialised(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Keep ``df`` computed for several actions inside the ``with`` block, then release it.
+
+    Blocks lost with an executor are recomputed from the plan, so the cache is only a speed-up.
+    """
+    kept = df.persist(level)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

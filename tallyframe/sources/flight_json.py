@@ -8,13 +8,13 @@ or a quarantined line.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyframe.functions.json import looks_like_object
 from tallyframe.sources.invoice_csv import once_per_row
+from tallyframe.operators.layout import materialised
 from tallyframe.sources.lines import read_numbered_lines, split_whole_files
 
 # Field metadata carried by the declared count column.
@@ -91,12 +91,9 @@ def ingest_flight_json(
 ) -> DataFrame:
     """Read every file matching ``pattern`` (e.g. ``<root>/*/*-summary.json``), write valid routes to
     ``table`` and invalid lines to ``quarantine`` (both must not exist yet); return the routes."""
-    parsed = parse_lines(read_numbered_lines(spark, pattern, name_depth)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with materialised(parse_lines(read_numbered_lines(spark, pattern, name_depth))) as parsed:
         valid_rows(parsed).write.mode("errorifexists").parquet(table)
         quarantined_rows(parsed).write.mode("errorifexists").parquet(quarantine)
-    finally:
-        parsed.unpersist()
     return spark.read.parquet(table).select(*OUTPUT_COLUMNS)
 
 

@@ -8,11 +8,11 @@ the reason; nothing is dropped silently. Blank lines and repeated header lines a
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import parse_invoice_time
+from tallyframe.operators.layout import materialised
 from tallyframe.sources.lines import read_numbered_lines, split_whole_files
 
 # Header line of every day file, in column order.
@@ -153,12 +153,9 @@ def ingest_invoice_csv(
 ) -> DataFrame:
     """Read all CSV files matching ``pattern``, write valid lines to ``table`` partitioned by invoice
     day and invalid ones to ``quarantine`` (both must not exist yet), and return the valid table."""
-    parsed = parse_lines(read_numbered_lines(spark, pattern, name_depth)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with materialised(parse_lines(read_numbered_lines(spark, pattern, name_depth))) as parsed:
         write_valid(valid_rows(parsed), table)
         quarantined_rows(parsed).write.mode("errorifexists").parquet(quarantine)
-    finally:
-        parsed.unpersist()
     return read_ingested(spark, table)
 
 
