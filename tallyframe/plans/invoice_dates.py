@@ -95,12 +95,16 @@ def invoice_day_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Every day from the first to the last invoice day, with its line count, total quantity (0 for
     days without lines) and the day's start as a timestamp.
 
-    The first and last day, two values, are computed first; ``spark.range`` then generates the
-    calendar in parallel, and the daily totals are joined to it.
+    The daily totals, one row per day of the span, are computed once and written with
+    ``checkpoint()``; their first and last day, two values, size the calendar that
+    ``spark.range`` generates in parallel, and the totals are joined to it.
     """
     dated = invoice_lines(spark, folder).select(dates.invoice_day("invoice_date").alias("date"), "quantity")
-    daily = dated.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("total_quantity")
+    daily = (
+        dated.where(F.col("date").isNotNull())
+        .groupBy("date")
+        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("total_quantity"))
+        .checkpoint()
     )
     first, last = daily.agg(F.min("date"), F.max("date")).collect()[0]
     days = 0 if first is None else (last - first).days + 1
