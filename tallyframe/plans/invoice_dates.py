@@ -134,3 +134,26 @@ def invoice_load_stamp(spark: SparkSession, folder: str) -> DataFrame:
     lines = invoice_lines(spark, folder).select("invoice_no", "stock_code", "file_name")
     today, now = dates.clock_columns()
     return lines.select("*", today.alias("loaded_on"), now.alias("loaded_at"))
+
+
+def invoice_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per arrival lag: days from the invoice day to the day of the file the line came in.
+
+    This shows how late lines arrive, which bounds how long a running daily total must stay open
+    for updates. Lines whose invoice time or file day does not parse have a null lag.
+    """
+    lines = invoice_lines(spark, folder).select("invoice_date", "file_name")
+    lag = dates.days_between(
+        dates.parse_date(dates.file_day_text("file_name"), "yyyy-MM-dd"), dates.invoice_day("invoice_date")
+    )
+    return lines.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("line_count"))
+
+
+INVOICE_ARRIVAL_LAG_SQL = rf"""
+SELECT CAST(date_diff('day', {INVOICE_DAY},
+                      CAST(try_strptime(CASE WHEN regexp_matches(file_name, '.{{10}}\.csv$')
+                                             THEN regexp_extract(file_name, '(.{{10}})\.csv$', 1) END,
+                                        '%Y-%m-%d') AS DATE)) AS INTEGER) AS lag_days,
+       count(*) AS line_count
+FROM invoice_lines GROUP BY 1
+"""

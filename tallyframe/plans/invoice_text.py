@@ -16,7 +16,7 @@ SELECTED_INVOICE = "100000043"
 
 def expensive_dot_lines(spark: SparkSession, folder: str) -> DataFrame:
     """DOT-coded lines priced above 600 or mentioning POSTAGE, flagged and kept."""
-    is_dot = F.col("stock_code") == "DOT"
+    is_dot = F.col("stock_code").isin("DOT")
     dear = F.col("unit_price") > 600
     postage = F.instr(F.col("description"), "POSTAGE") >= 1
     flagged = invoice_lines(spark, folder).withColumn("is_expensive", is_dot & (dear | postage))
