@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of several queries."""
+"""DuckDB SQL fragments shared by the DuckDB statements of several queries."""
 
 # Invoice time text read as M/d/yyyy H:mm (unpadded month, day, hour), null when it does not match.
 INVOICE_TS = (

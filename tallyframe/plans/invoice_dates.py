@@ -11,7 +11,7 @@ from tallyframe.functions import dates
 from tallyframe.plans._duck import INVOICE_DAY, INVOICE_TS
 from tallyframe.sources.tables import INVOICE_LINE_COLUMNS, invoice_lines
 
-# Last day of the invoice span, the reference point of ``months_to_end``.
+# Last day of the invoice span, from which ``months_to_end`` counts.
 SPAN_END = dt.date(2023, 2, 28)
 # Day after which ``invoice_date_filter`` keeps lines.
 FILTER_AFTER = dt.date(2023, 2, 20)

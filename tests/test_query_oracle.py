@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows, columns and types as DuckDB does."""
+"""Every query with DuckDB SQL beside it returns the same rows, columns and types as DuckDB does."""
 
 from __future__ import annotations
 
