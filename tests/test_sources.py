@@ -205,3 +205,29 @@ def test_daily_totals_reader_ignores_replays_and_partial_writes(spark, tmp_path)
     write([(d1, "A", 99, 9, 2)], 2, "a")
     got = {tuple(r) for r in daily_totals.read_current_totals(spark, table).collect()}
     assert got == {(d1, "A", 9, 2), (None, "A", 1, 1)}
+
+
+def test_daily_totals_stream_counts_late_lines_once(spark, tmp_path):
+    schema = (
+        "invoice_no string, stock_code string, description string, quantity int, invoice_date string, "
+        "unit_price double, customer_id long, country string, file_name string"
+    )
+    # Made-up day files: the second arrives with lines of earlier days, one line has no valid time.
+    day1 = [("1", "A", "x", 2, "3/1/2021 8:00", 1.0, None, "Spain", "by-day/2021-03-01.csv")] * 2
+    day2 = [
+        ("2", "B", "y", 5, "3/2/2021 9:00", 1.0, 7, "Spain", "by-day/2021-03-02.csv"),
+        ("3", "C", "z", 7, "3/1/2021 23:59", 1.0, 7, "Spain", "by-day/2021-03-02.csv"),
+        ("4", "C", "z", 1, "2021-03-01 10:00:00", 1.0, 7, "France", "by-day/2021-03-02.csv"),
+    ]
+    day3 = [("5", "D", "w", -3, "3/1/2021 7:00", 1.0, None, "Spain", "by-day/2021-03-03.csv")]
+    source, out = f"{tmp_path}/days", f"{tmp_path}/out"
+    everything = []
+    for batch in (day1, day2 + day3):
+        spark.createDataFrame(batch, schema).write.mode("append").partitionBy("file_name").parquet(source)
+        everything += batch
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        daily_totals.start_daily_totals(stream, f"{out}/totals", f"{out}/checkpoint").awaitTermination()
+    got = Counter(tuple(r) for r in daily_totals.read_current_totals(spark, f"{out}/totals").collect())
+    want = Counter(tuple(r) for r in daily_totals.daily_totals(spark.createDataFrame(everything, schema)).collect())
+    assert got == want
+    assert (dt.date(2021, 3, 1), "Spain", 8, 4) in got
