@@ -12,21 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def whole_table_summary(df: DataFrame, code: str, amount: str) -> DataFrame:
-    """Counts, distinct counts, extremes, sums and mean in one aggregation over one scan."""
-    q = F.col(amount)
-    return df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count(code).alias(f"{code}_count"),
-        F.count_distinct(code).alias(f"distinct_{code}s"),
-        F.min(q).alias(f"min_{amount}"),
-        F.max(q).alias(f"max_{amount}"),
-        F.sum(q).alias(f"sum_{amount}"),
-        F.sum_distinct(q).alias(f"sum_distinct_{amount}"),
-        F.try_divide(F.sum(q), F.count(q)).cast("double").alias(f"avg_{amount}"),
-    )
-
-
 def spread_and_shape(value: str | Column) -> list[Column]:
     """Sample and population variance and deviation, population skewness and excess kurtosis."""
     v = F.col(value) if isinstance(value, str) else value
