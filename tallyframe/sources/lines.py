@@ -24,9 +24,14 @@ BROADCAST_BLOCKS = 500_000
 
 
 def relative_name(path: Column, depth: int) -> Column:
-    """The last ``depth`` components of a file path, e.g. ``feed000/2021-03-01.csv`` for 2."""
+    """The last ``depth`` components of a file path, e.g. ``feed000/2021-03-01.csv`` for 2.
+
+    Spark reports file paths percent-encoded (a blank as ``%20``); the name is decoded, with a
+    literal ``+`` protected first so that it does not turn into a blank.
+    """
     tail = "[^/]+" + "/[^/]+" * (depth - 1)
-    return F.regexp_extract(path, f"({tail})$", 1)
+    decoded = F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+    return F.regexp_extract(decoded, f"({tail})$", 1)
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str, name_depth: int = 2) -> DataFrame:

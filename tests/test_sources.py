@@ -118,7 +118,7 @@ def test_csv_lines_typed_and_quarantined(spark, tmp_path):
 def test_line_numbers_survive_block_splits(spark, tmp_path):
     lines = [f"line {i} " + "x" * (i % 17) for i in range(400)]
     _write(tmp_path / "src", "a/one.txt", lines)
-    _write(tmp_path / "src", "b/two.txt", lines[:33])
+    _write(tmp_path / "src", "b c+d%/two é.txt", lines[:33])
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
     try:
@@ -126,7 +126,7 @@ def test_line_numbers_survive_block_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     want = {("a/one.txt", i + 1): t for i, t in enumerate(lines)}
-    want.update({("b/two.txt", i + 1): t for i, t in enumerate(lines[:33])})
+    want.update({("b c+d%/two é.txt", i + 1): t for i, t in enumerate(lines[:33])})
     assert got == want
 
 
