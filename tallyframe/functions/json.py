@@ -9,13 +9,16 @@ from pyspark.sql.types import StructType
 from tallyframe.functions._cols import as_col
 
 
+# Text that starts with "{" and ends with "}", apart from JSON white space (blank, tab, CR, LF).
+OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
+
+
 def looks_like_object(text: str | Column) -> Column:
-    """A cheap shape test: the text, without surrounding blanks, starts with ``{`` and ends with ``}``.
+    """A cheap shape test: apart from surrounding JSON white space, the text is ``{...}``.
 
     Spark's JSON functions stop after the first complete value, so this catches trailing text.
     """
-    t = F.trim(as_col(text))
-    return t.startswith("{") & t.endswith("}")
+    return as_col(text).rlike(OBJECT_SHAPE)
 
 
 def is_json_object(text: str | Column) -> Column:
