@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -231,3 +232,22 @@ def test_daily_totals_stream_counts_late_lines_once(spark, tmp_path):
     want = Counter(tuple(r) for r in daily_totals.daily_totals(spark.createDataFrame(everything, schema)).collect())
     assert got == want
     assert (dt.date(2021, 3, 1), "Spain", 8, 4) in got
+
+
+def test_csv_stream_stopped_midway_resumes_exactly_once(spark, tmp_path):
+    src, out = tmp_path / "src", tmp_path / "out"
+    for day in range(1, 7):
+        _write(src, f"feed1/2021-03-0{day}.csv", CSV_LINES[: 4 + day])
+    args = (spark, f"{src}/*/*.csv", f"{out}/lines", f"{out}/quarantine", f"{out}/checkpoint")
+    queries = ingest.start_invoice_csv_ingest(*args, files_per_batch=1)
+    deadline = time.time() + 120
+    while time.time() < deadline and all(len(q.recentProgress) < 2 for q in queries) and all(q.isActive for q in queries):
+        time.sleep(0.2)
+    for q in queries:
+        q.stop()
+    ingest.run_to_end(ingest.start_invoice_csv_ingest(*args, files_per_batch=2))
+    streamed = Counter(tuple(r) for r in invoice_csv.read_ingested(spark, f"{out}/lines").collect())
+    batch, quarantine = invoice_csv.read_invoice_csv(spark, f"{src}/*/*.csv")
+    assert streamed == Counter(tuple(r) for r in batch.collect())
+    streamed_q = Counter(tuple(r) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert streamed_q == Counter(tuple(r) for r in quarantine.collect())
