@@ -23,16 +23,44 @@ def split_labels(df: DataFrame, weights: Sequence[float], seed: int, name: str =
     the parts are disjoint and together hold every row exactly once. The input is read once and
     is not sorted. The same seed on the same input layout gives the same labels.
     """
+    return df.withColumn(name, _label(F.rand(seed), weights))
+
+
+def _label(draw, weights: Sequence[float]):
+    """The index of the part whose share of [0, 1), in proportion to ``weights``, holds ``draw``."""
     total = float(sum(weights))
     if total <= 0 or any(w < 0 for w in weights):
         raise ValueError("weights must be non-negative and not all zero")
-    draw = F.rand(seed)
     label = F.lit(len(weights) - 1)
-    bound = 0.0
-    bounds = []
+    bound, bounds = 0.0, []
     for w in weights[:-1]:
         bound += w / total
         bounds.append(bound)
     for i in reversed(range(len(bounds))):
         label = F.when(draw < bounds[i], F.lit(i)).otherwise(label)
-    return df.withColumn(name, label.cast("int"))
+    return label.cast("int")
+
+
+def _key_fraction(seed: int, keys: Sequence[str]):
+    """A number in [0, 1) fixed by the seed and the key values, the same in every layout.
+
+    It is read from the first 8 hex digits of ``md5("<seed>:<key text>")``.
+    """
+    text = F.concat_ws(":", F.lit(str(seed)), *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
+
+
+def keyed_sample(df: DataFrame, fraction: float, seed: int, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose keys hash below ``fraction``: the choice depends only on the seed and
+    the key values, so it does not change when the input is repartitioned or reordered.
+
+    Rows with equal keys are kept or dropped together.
+    """
+    return df.where(_key_fraction(seed, keys) < F.lit(fraction))
+
+
+def keyed_split_labels(
+    df: DataFrame, weights: Sequence[float], seed: int, keys: Sequence[str], name: str = "split"
+) -> DataFrame:
+    """``split_labels`` with the draw taken from the key hash instead of a per-task random stream."""
+    return df.withColumn(name, _label(_key_fraction(seed, keys), weights))

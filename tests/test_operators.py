@@ -132,3 +132,12 @@ def test_cleaning_keeps_empty_strings_and_nan_counts_missing(spark):
 def test_distinct_rows_treat_nulls_as_equal(spark):
     df = spark.createDataFrame([(None, 1), (None, 1), ("a", 1), ("A", 1)], "d string, q int")
     assert cleaning.distinct_rows(df).count() == 3
+
+
+def test_keyed_sample_ignores_layout(spark):
+    df = spark.range(5000).withColumn("k", F.col("id") % 997)
+    once = {r.id for r in sampling.keyed_sample(df, 0.3, 42, ["id"]).collect()}
+    shuffled = {r.id for r in sampling.keyed_sample(df.repartition(7).orderBy(F.rand(3)), 0.3, 42, ["id"]).collect()}
+    assert once == shuffled and abs(len(once) - 1500) < 150
+    labels = sampling.keyed_split_labels(df, [1, 1], 5, ["k"]).groupBy("k").agg(F.count_distinct("split").alias("n"))
+    assert labels.where("n > 1").count() == 0
