@@ -8,9 +8,10 @@ number lines. ``read_numbered_lines`` numbers them without reading any file in o
 3. A join adds the offsets back.
 
 The block table has one row per file block, a tiny fraction of the lines. It is written once with
-``checkpoint()``, so it is computed a single time and survives the loss of executors. When its row
-count is within ``BROADCAST_BLOCKS`` it is broadcast, and the lines are joined where they were
-read, without a shuffle; a larger table is joined with a shuffle instead. Lines end at ``\\n``
+``checkpoint()``, so it is computed a single time and survives the loss of executors. Its size is
+then measured. Within ``BROADCAST_BYTES`` (about two million blocks, some 250 TB of input at
+128 MB blocks) it is broadcast, and the lines are joined where they were read, without a shuffle.
+A larger table is joined with a shuffle instead. Lines end at ``\\n``
 only, so a carriage return before it stays part of the line, where the parsers can see it.
 """
 
@@ -19,8 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Largest (file, block) table joined by broadcast: about 100 bytes a row, so some 50 MB.
-BROADCAST_BLOCKS = 500_000
+# Largest estimated size of the (file, block) table that is joined by broadcast.
+BROADCAST_BYTES = 256 * 1024 * 1024
+# Estimated bytes of one block-table row besides its path: block start, first number, offset.
+_ROW_OVERHEAD = 48
 
 
 def relative_name(path: Column, depth: int) -> Column:
@@ -52,7 +55,8 @@ def read_numbered_lines(spark: SparkSession, pattern: str, name_depth: int = 2)
     offsets = blocks.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
     ).checkpoint()
-    small = offsets.count() <= BROADCAST_BLOCKS
+    rows, path_bytes = offsets.agg(F.count(F.lit(1)), F.sum(F.length("_path"))).collect()[0]
+    small = (path_bytes or 0) + rows * _ROW_OVERHEAD <= BROADCAST_BYTES
     numbered = raw.join(F.broadcast(offsets) if small else offsets, ["_path", "_block"], "inner")
     return numbered.select(
         relative_name(F.col("_path"), name_depth).alias("file_name"),

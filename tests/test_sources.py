@@ -251,3 +251,19 @@ def test_csv_stream_stopped_midway_resumes_exactly_once(spark, tmp_path):
     assert streamed == Counter(tuple(r) for r in batch.collect())
     streamed_q = Counter(tuple(r) for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert streamed_q == Counter(tuple(r) for r in quarantine.collect())
+
+
+def test_line_numbers_without_broadcast(spark, tmp_path, monkeypatch):
+    from tallyframe.sources import lines as lines_module
+
+    monkeypatch.setattr(lines_module, "BROADCAST_BYTES", 0)
+    text = [f"row {i}" for i in range(120)]
+    _write(tmp_path / "src", "a/one.txt", text)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        df = read_numbered_lines(spark, f"{tmp_path}/src/*/*.txt")
+        got = {(r.file_name, r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {("a/one.txt", i + 1): t for i, t in enumerate(text)}
