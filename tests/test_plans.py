@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyframe.plans import flights, invoice_text, invoice_windows
+from tallyframe.plans import flights, invoice_dates, invoice_nested, invoice_nulls, invoice_text, invoice_windows
 from tests.catalog import queries_with_sql
 
 
@@ -61,3 +61,24 @@ def test_running_max_spreads_groups_by_range(spark, data_root):
 
 def test_top_k_avoids_a_full_sort(spark, data_root):
     assert "TakeOrderedAndProject" in plan(flights.flight_top_routes(spark, f"{data_root}/sf0.001"))
+
+
+# Row-by-row queries: each output row depends on one input row, so no data should move.
+ROW_LEVEL = [
+    (invoice_text, ["expensive_dot_lines", "price_above_250", "invoice_number_filter", "description_case_forms",
+                    "description_trim_pad", "description_color_replace", "description_leet_translate",
+                    "description_color_extract", "description_black_white", "color_keyword_flags",
+                    "description_customer_coalesce", "line_value_power", "price_rounding"]),
+    (flights, ["flight_within_country", "flight_low_count_filter", "flight_rows_append", "flight_column_forms",
+               "flight_json_fields", "flight_sample", "flight_random_split"]),
+    (invoice_dates, ["invoice_date_parse", "invoice_date_shifts", "invoice_date_filter", "invoice_load_stamp"]),
+    (invoice_nested, ["description_invoice_struct", "description_word_arrays", "description_word_rows",
+                      "description_invoice_map", "description_map_entries", "invoice_json_roundtrip"]),
+    (invoice_nulls, ["lines_drop_any_null", "lines_drop_all_null_subset", "lines_fill_value", "lines_fill_map",
+                     "description_empty_replace"]),
+]
+
+
+@pytest.mark.parametrize("module,name", [(m, n) for m, names in ROW_LEVEL for n in names])
+def test_row_level_queries_do_not_shuffle(spark, data_root, module, name):
+    assert "Exchange" not in plan(getattr(module, name)(spark, f"{data_root}/sf0.001"))
