@@ -22,9 +22,14 @@ def looks_like_object(text: str | Column) -> Column:
 
 
 def is_json_object(text: str | Column) -> Column:
-    """True when the text is one complete JSON object (false for blank, cut-off or non-object text)."""
+    """True when the text is exactly one complete JSON object: false for blank, cut-off or
+    non-object text, and for text holding a second value after the first.
+
+    Wrapped in brackets, the text must parse as an array of exactly one element.
+    """
     c = as_col(text)
-    return F.coalesce(looks_like_object(c) & F.json_object_keys(c).isNotNull(), F.lit(False))
+    single = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(looks_like_object(c) & single, F.lit(False))
 
 
 def path_text(text: str | Column, path: str) -> Column:

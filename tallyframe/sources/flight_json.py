@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tallyframe.functions.json import looks_like_object
+from tallyframe.functions.json import is_json_object
 from tallyframe.sources.invoice_csv import once_per_row
 from tallyframe.operators.layout import materialised
 from tallyframe.sources.lines import read_numbered_lines, split_whole_files
@@ -52,7 +52,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     names_ok = _name_is_text(F.col("_v"), "DEST_COUNTRY_NAME") & _name_is_text(F.col("_v"), "ORIGIN_COUNTRY_NAME")
     reason = (
-        F.when(F.col("_j").isNull() | F.col("_j._corrupt").isNotNull() | ~looks_like_object("line"),
+        F.when(F.col("_j").isNull() | F.col("_j._corrupt").isNotNull() | ~is_json_object("line"),
                F.lit("not one complete JSON object with an integer count"))
         .when(F.col("_j.count").isNull(), F.lit("count is missing or null"))
         .when(~names_ok, F.lit("country name is not a string"))

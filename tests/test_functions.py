@@ -113,9 +113,12 @@ def test_json_paths(spark, ansi):
         ("",),
         ('{"a":1} x',),
         ('\t{"myJSONKey": {"myJSONValue": [1, 5]}}\r',),
+        ('{"myJSONKey": 1} {"myJSONKey": 2}',),
     ]
     got = one(spark, rows, "s string", jsonf.path_text("s", "$.myJSONKey.myJSONValue[1]"), jsonf.is_json_object("s"))
-    assert [tuple(r) for r in got] == [("2", True), (None, False), (None, False), (None, False), ("5", True)]
+    assert [tuple(r) for r in got] == [
+        ("2", True), (None, False), (None, False), (None, False), ("5", True), (None, False)
+    ]
 
 
 def test_cube_udf(spark, ansi):

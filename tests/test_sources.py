@@ -150,6 +150,7 @@ JSON_LINES = [
     "",
     "   ",
     '{"DEST_COUNTRY_NAME":"United States","ORIGIN_COUNTRY_NAME":"Romania","count":15}',
+    '{"DEST_COUNTRY_NAME":"Chile","count":7} {"DEST_COUNTRY_NAME":"Peru","count":8}',
 ]
 
 
@@ -167,7 +168,7 @@ def test_json_lines_validity(spark, tmp_path):
         (12, None, None, 7, 2015),
         (17, "United States", "Romania", 15, 2015),
     ]
-    assert sorted(r.line_no for r in quarantine.collect()) == [7, 8, 9, 10, 11, 13, 14]
+    assert sorted(r.line_no for r in quarantine.collect()) == [7, 8, 9, 10, 11, 13, 14, 18]
     assert valid.schema["count"].metadata == {"hello": "world"}
 
 
