@@ -8,7 +8,6 @@ import re
 import time
 from collections import Counter
 
-import pytest
 
 from tallyframe.sources import flight_json, invoice_csv
 from tallyframe.sources.lines import read_numbered_lines
