@@ -218,3 +218,20 @@ SELECT dest_country_name AS dest, origin_country_name, "count",
        1 AS One, CAST("count" AS VARCHAR) AS count_text
 FROM flight_summary
 """
+
+
+def flight_route_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total flights per (origin, destination) over all summary files, counting a row that was
+    delivered twice identically only once; routes with a null side are kept as their own route."""
+    unique = flight_summary(spark, folder).distinct()
+    return unique.groupBy("origin_country_name", "dest_country_name").agg(
+        F.sum("count").alias("total_count"), F.count_distinct("file_name").alias("file_count")
+    )
+
+
+FLIGHT_ROUTE_TOTALS_SQL = """
+SELECT origin_country_name, dest_country_name, CAST(sum("count") AS BIGINT) AS total_count,
+       count(DISTINCT file_name) AS file_count
+FROM (SELECT DISTINCT * FROM flight_summary)
+GROUP BY origin_country_name, dest_country_name
+"""

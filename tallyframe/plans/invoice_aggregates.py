@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import dates, nested
@@ -190,3 +190,20 @@ SELECT invoice_no, list_sort(list(stock_code) FILTER (WHERE stock_code IS NOT NU
        count(*) AS line_count
 FROM invoice_lines GROUP BY invoice_no
 """
+
+
+def country_text_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country text with the key it cleans to (blanks trimmed, lower case) and its line count,
+    so case and blank variants of one country can be seen side by side before they are merged."""
+    lines = invoice_lines(spark, folder).select("country")
+    counted = lines.groupBy("country").agg(F.count(F.lit(1)).alias("line_count"))
+    keyed = counted.withColumn("country_key", F.lower(F.trim("country")))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("country_key"))
+    return keyed.select("country_key", "country", "line_count", variants.alias("variant_count"))
+
+
+COUNTRY_TEXT_VARIANTS_SQL = """
+SELECT lower(trim(country, ' ')) AS country_key, country, count(*) AS line_count,
+       count(*) OVER (PARTITION BY lower(trim(country, ' '))) AS variant_count
+FROM invoice_lines GROUP BY country
+"""
