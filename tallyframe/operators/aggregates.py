@@ -52,6 +52,16 @@ def group_aggregate(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Colum
     return df.groupBy(*keys).agg(*cols)
 
 
+def aggregate_map(df: DataFrame, keys: Sequence[str], spec: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Aggregates per group named by column and function, e.g. ``{"quantity": ["avg", "stddev_pop"]}``.
+
+    Each result is aliased ``<function>_<column>``, so several functions of one column keep
+    distinct, predictable names in the order given.
+    """
+    cols = [F.expr(f"{fn}(`{c}`)").alias(f"{fn}_{c}") for c, fns in spec.items() for fn in fns]
+    return df.groupBy(*keys).agg(*cols)
+
+
 def rollup_totals(df: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:
     """Hierarchical totals: all keys, each prefix of them and the grand total, with ``grouping_id``.
 

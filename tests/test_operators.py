@@ -141,3 +141,10 @@ def test_keyed_sample_ignores_layout(spark):
     assert once == shuffled and abs(len(once) - 1500) < 150
     labels = sampling.keyed_split_labels(df, [1, 1], 5, ["k"]).groupBy("k").agg(F.count_distinct("split").alias("n"))
     assert labels.where("n > 1").count() == 0
+
+
+def test_aggregate_map_names_each_result(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 3), ("b", 5)], "k string, quantity int")
+    out = aggregates.aggregate_map(df, ["k"], {"quantity": ["avg", "stddev_pop", "max"]})
+    assert out.columns == ["k", "avg_quantity", "stddev_pop_quantity", "max_quantity"]
+    assert {tuple(r) for r in out.collect()} == {("a", 2.0, 1.0, 3), ("b", 5.0, 0.0, 5)}
