@@ -2,37 +2,15 @@
 
 from __future__ import annotations
 
-from tallyframe.plans import (
-    flights,
-    invoice_aggregates,
-    invoice_dates,
-    invoice_layout,
-    invoice_nested,
-    invoice_nulls,
-    invoice_stats,
-    invoice_text,
-    invoice_windows,
-)
-
-MODULES = (
-    flights,
-    invoice_aggregates,
-    invoice_dates,
-    invoice_layout,
-    invoice_nested,
-    invoice_nulls,
-    invoice_stats,
-    invoice_text,
-    invoice_windows,
-)
+from tallyframe.catalog import PLAN_MODULES, named_queries
 
 
 def queries_with_sql() -> list[tuple[str, object, str]]:
     found = []
-    for module in MODULES:
+    for module in PLAN_MODULES:
         names = vars(module)
-        for name, fn in names.items():
+        for name, fn in named_queries().items():
             sql = names.get(f"{name.upper()}_SQL")
-            if callable(fn) and isinstance(sql, str):
+            if fn.__module__ == module.__name__ and isinstance(sql, str):
                 found.append((name, fn, sql))
     return sorted(found, key=lambda t: t[0])
