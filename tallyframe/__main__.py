@@ -1,7 +1,8 @@
 """Run one named query and write its result as Parquet.
 
-    spark-submit --py-files tallyframe.zip -m tallyframe purchase_ranking /data/retail /out/ranking
     python -m tallyframe --list
+    python -m tallyframe purchase_ranking /data/retail /out/ranking
+    spark-submit --py-files tallyframe.zip tallyframe/__main__.py purchase_ranking /data/retail /out/ranking
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings given to
 ``spark-submit`` apply; the output folder must not exist yet.
