@@ -21,3 +21,8 @@ def test_runner_writes_a_query(spark, data_root, tmp_path):
 def test_runner_lists_names(capsys):
     assert main(["--list"]) == 0
     assert "purchase_ranking" in capsys.readouterr().out.split()
+
+
+def test_every_query_says_what_it_does():
+    undocumented = [name for name, fn in named_queries().items() if not (fn.__doc__ or "").strip()]
+    assert undocumented == []
