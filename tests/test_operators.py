@@ -148,3 +148,37 @@ def test_aggregate_map_names_each_result(spark):
     out = aggregates.aggregate_map(df, ["k"], {"quantity": ["avg", "stddev_pop", "max"]})
     assert out.columns == ["k", "avg_quantity", "stddev_pop_quantity", "max_quantity"]
     assert {tuple(r) for r in out.collect()} == {("a", 2.0, 1.0, 3), ("b", 5.0, 0.0, 5)}
+
+
+def test_running_max_spreads_a_hot_group_over_tasks(spark):
+    rnd = random.Random(3)
+    # One customer holds a third of the rows.
+    rows = [(0 if i % 3 == 0 else rnd.randint(1, 50), i, rnd.randint(-5, 40)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "customer_id long, t long, quantity int")
+    conf = spark.conf
+    before = conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = windows.running_max(df, ["customer_id"], ["t"], "quantity", "run")
+        hot_parts = out.where("customer_id = 0").select(F.spark_partition_id()).distinct().count()
+        want = df.withColumn("run", F.max("quantity").over(Window.partitionBy("customer_id").orderBy("t")))
+        assert _bag(out) == _bag(want)
+    finally:
+        conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert hot_parts > 1
+
+
+def test_descending_ranks_spread_a_hot_group_over_tasks(spark):
+    rnd = random.Random(4)
+    # One (customer, day) group holds a third of the rows.
+    rows = [((0, "d0") if i % 3 == 0 else (rnd.randint(1, 50), "d1")) + (rnd.randint(-5, 40),) for i in range(6000)]
+    df = spark.createDataFrame(rows, "customer_id long, day string, quantity int").repartition(8)
+    conf = spark.conf
+    before = conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = windows.descending_ranks(df, ["customer_id", "day"], "quantity")
+        hot_parts = out.where("customer_id = 0").select(F.spark_partition_id()).distinct().count()
+    finally:
+        conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert hot_parts > 1
