@@ -76,6 +76,16 @@ def test_sorted_rows_with_hot_key(spark):
     out = [tuple(r) for r in relational.sorted_rows(df, F.col("k").asc_nulls_first()).collect()]
     assert [r[0] for r in out] == [None, 0] + [1] * 500
     assert Counter(out) == Counter(rows)
+    conf = spark.conf
+    before = conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = relational.sorted_rows(df.repartition(4), F.col("k").asc_nulls_first())
+        parts = spread.where("k = 1").select(F.spark_partition_id()).distinct().count()
+    finally:
+        conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    # The common key is split over several range partitions, not sent to one task.
+    assert parts > 1
 
 
 def test_rollup_tells_subtotals_from_null_keys(spark):
