@@ -11,6 +11,7 @@ Layout:
 - ``operators``: row, null, aggregate, window, statistics, sampling and layout operators.
 - ``plans``: the named queries over the invoice and flight tables, each beside its DuckDB SQL.
 - ``streaming``: Structured Streaming versions of the ingestion and daily totals jobs.
+- ``catalog``: the named queries by name; ``python -m tallyframe <query> <folder> <output>`` runs one.
 """
 
 __version__ = "0.1.0"
