@@ -26,3 +26,11 @@ def test_runner_lists_names(capsys):
 def test_every_query_says_what_it_does():
     undocumented = [name for name, fn in named_queries().items() if not (fn.__doc__ or "").strip()]
     assert undocumented == []
+
+
+def test_runner_refuses_unknown_queries(tmp_path):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["no_such_query", str(tmp_path), str(tmp_path / "out")])
+    assert not (tmp_path / "out").exists()
