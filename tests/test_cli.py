@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tallyframe.__main__ import main
 from tallyframe.catalog import named_queries
 
@@ -29,8 +31,6 @@ def test_every_query_says_what_it_does():
 
 
 def test_runner_refuses_unknown_queries(tmp_path):
-    import pytest
-
     with pytest.raises(SystemExit):
         main(["no_such_query", str(tmp_path), str(tmp_path / "out")])
     assert not (tmp_path / "out").exists()
