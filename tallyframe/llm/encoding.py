@@ -24,7 +24,7 @@ def read_tokenizer(path: str | None, name: str) -> str:
         return file.read()
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary: visible Latin-1 characters
     stand for themselves, the other bytes for the letters from U+0100 on."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -70,7 +70,7 @@ class TextEncoder:
             and not split.get("add_prefix_space", True)
         )
         self._model = self._tokenizer.model
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._chunks = _Chunks(self._encode_chunk)
 
     def _encode_chunk(self, chunk: str) -> bytes:

@@ -17,12 +17,11 @@ No step forms all pairs of a group, and none loses a pair.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
 from heapq import merge
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -53,15 +52,16 @@ class SetIndex:
     followers far enough out are compared.
 
     The search is a T-occurrence search: leaders in at least T of the set's lists. The longest lists
-    are put aside; the short ones are merged with a heap, and what occurs in enough of them is looked
-    up in the long ones by binary search.
+    are put aside; the short ones are merged, and what occurs in enough of them is looked up in the
+    long ones by binary search. A heap merges lists of few entries, a sort those of many.
     """
 
     def __init__(self, percent: int) -> None:
         self._percent = percent
         self._limit = 1 - percent / 100
-        self._lists: dict[int, list[int]] = defaultdict(list)
+        self._lists: dict[int, array] = defaultdict(lambda: array("q"))
         self._sets: list[np.ndarray] = []
+        self._sizes = array("q")
         self._followers: dict[int, list[tuple[float, int]]] = defaultdict(list)
         self._parent: list[int] = []
 
@@ -71,28 +71,33 @@ class SetIndex:
             self._parent[k] = k = self._parent[self._parent[k]]
         return k
 
-    def _occurrences(self, lists: list[list[int]], least: int) -> list[tuple[int, int]]:
-        """(leader, count) for the leaders that occur in at least ``least`` of the lists."""
+    def _occurrences(self, lists: list[array], least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The leaders that occur in at least ``least`` of the lists, and in how many they do."""
         if len(lists) < least:
-            return []
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         lists.sort(key=len)
         aside = min(least - 1, int(least / (0.01 * math.log2(1 + len(lists[-1])) + 1)))
         short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
-        found = []
-        for leader, same in groupby(merge(*short)):
-            count = sum(1 for _ in same)
-            if count < least - aside:
-                continue
-            for left, entries in enumerate(reversed(long)):
-                if count + len(long) - left < least:
-                    break
-                at = bisect_left(entries, leader)
-                count += at < len(entries) and entries[at] == leader
-            if count >= least:
-                found.append((leader, count))
-        return found
-
-    def _linked(self, shared: int, a: int, b: int) -> bool:
+        entries = sum(map(len, short))
+        if entries <= 1000:
+            merged = np.fromiter(merge(*short), np.int64, entries)
+        else:
+            merged = np.sort(np.concatenate([np.frombuffer(x, np.int64) for x in short]), kind="stable")
+        first = np.flatnonzero(np.append(True, merged[1:] != merged[:-1]))
+        leaders, counts = merged[first], np.diff(np.append(first, entries))
+        for left in range(aside, 0, -1):
+            possible = counts + left >= least
+            if not possible.all():
+                leaders, counts = leaders[possible], counts[possible]
+            if not len(leaders):
+                break
+            among = np.frombuffer(long[left - 1], np.int64)
+            at = np.minimum(np.searchsorted(among, leaders), len(among) - 1)
+            counts = counts + (among[at] == leaders)
+        enough = counts >= least
+        return leaders[enough], counts[enough]
+
+    def _linked(self, shared, a, b):
         return 100 * shared >= self._percent * (a + b - shared)
 
     def add(self, hashes: np.ndarray) -> None:
@@ -103,28 +108,37 @@ class SetIndex:
         elements = hashes.tolist()
         lists = [entries for x in elements if (entries := self._lists.get(x))]
         near = max(0.0, 1 - 2 * self._limit)
-        closest = None
-        for leader, shared in self._occurrences(lists, max(1, math.ceil(near * size - 1e-9))):
-            other = len(self._sets[leader])
-            distance = 1 - shared / (size + other - shared)
-            if self._linked(shared, size, other):
+        leaders, shared = self._occurrences(lists, max(1, math.ceil(near * size - 1e-9)))
+        follows = False
+        if len(leaders):
+            sizes = np.array([self._sizes[k] for k in leaders.tolist()])
+            distances = 1 - shared / (size + sizes - shared)
+            linked = self._linked(shared, size, sizes)
+            for leader in leaders[linked].tolist():
                 self._parent[self.root(new)] = self.root(leader)
-                closest = min(closest or (distance, leader), (distance, leader))
-            elif distance <= 2 * self._limit + 1e-9 and self.root(new) != self.root(leader):
-                for out, follower in self._followers[leader]:
-                    if out < distance - self._limit - 1e-9:
-                        continue
-                    theirs = self._sets[follower]
-                    shared = len(np.intersect1d(hashes, theirs, assume_unique=True))
-                    if self._linked(shared, size, len(theirs)):
-                        self._parent[self.root(new)] = self.root(follower)
-                        break
-        if closest:
-            self._followers[closest[1]].append((closest[0], new))
-        else:
+            around = ~linked & (distances <= 2 * self._limit + 1e-9)
+            for leader, distance in zip(leaders[around].tolist(), distances[around].tolist()):
+                if leader in self._followers and self.root(new) != self.root(leader):
+                    self._join_followers(new, leader, distance)
+            if follows := bool(linked.any()):
+                closest = int(np.argmin(distances))
+                self._followers[int(leaders[closest])].append((float(distances[closest]), new))
+        self._sizes.append(size)
+        if not follows:
             for x in elements:
                 self._lists[x].append(new)
 
+    def _join_followers(self, new: int, leader: int, distance: float) -> None:
+        """Link a set with a follower of a leader at ``distance``, if it is similar to one."""
+        hashes = self._sets[new]
+        for out, follower in self._followers[leader]:
+            if out >= distance - self._limit - 1e-9:
+                theirs = self._sets[follower]
+                shared = len(np.intersect1d(hashes, theirs, assume_unique=True))
+                if self._linked(shared, len(hashes), len(theirs)):
+                    self._parent[self.root(new)] = self.root(follower)
+                    return
+
 
 @lru_cache(None)
 def _parts(size_class: int, percent: int) -> tuple[int, int]:
