@@ -141,22 +141,27 @@ class SetIndex:
 
 
 @lru_cache(None)
-def _parts(size_class: int, percent: int) -> tuple[int, int]:
-    """(parts, spare) for pairs of which the larger set is in a size class.
+def _parts(size_class: int, percent: int) -> tuple[int, int, int]:
+    """(parts, spare, least) for pairs of which the larger set is in a size class.
 
-    There are more parts than a similar pair can have differences; of the rest, ``spare`` may be
-    empty in both sets, and one is left.
+    There are more parts than a similar pair can have differences, by one and ``spare``. So a pair
+    has an equal part of ``least`` elements or more, unless over ``spare`` parts hold fewer in both.
+    Parts of one element say little: a single shared passage would link documents by them.
     """
     largest = math.floor((100 / percent) ** (size_class + 1) + 1e-6)
     differences = math.floor(2 * largest * (100 - percent) / (100 + percent) + 1e-9)
-    spare = min(4, differences)
-    return differences + 1 + spare, spare
+    if differences < 20:
+        return differences + 1 + min(4, differences), min(4, differences), 1
+    spare = 4 + math.ceil(0.18 * differences)
+    return differences + 1 + spare, spare, 2
 
 
 def signatures(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a set: similar sets share at least one.
 
-    The set takes part in its own size class and, as the smaller of a pair, in the next.
+    The set takes part in its own size class and, as the smaller of a pair, in the next. A set with
+    too many sparse parts adds the parts of all its elements, common ones too, and if these are
+    sparse as well, also the sparse ones: two such sets may have no others in common.
     """
     size_class = math.floor(math.log(len(hashes)) / math.log(100 / percent) + 1e-9) if percent < 100 else 0
     own = hashes
@@ -165,20 +170,20 @@ def signatures(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarr
         own = hashes[common[np.minimum(at, len(common) - 1)] != hashes]
     found = []
     for k in (size_class, size_class + 1):
-        parts, spare = _parts(k, percent)
-        edges = (np.arange(parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
+        parts, spare, least = _parts(k, percent)
+        edges = np.arange(parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
+        numbers = np.arange(parts, dtype=np.uint64) + np.uint64(k << 40)
         for kind, elements in enumerate((own, hashes)):
             # Sorted hashes: each part is a stretch of them.
             cuts = np.append(np.searchsorted(elements, edges), len(elements))
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(elements ^ WORDS[9]))])
-            full = cuts[1:] > cuts[:-1]
-            numbers = np.arange(parts, dtype=np.uint64) + np.uint64(kind << 32 | k << 40)
-            found.append(mixed((sums[cuts[1:]] - sums[cuts[:-1]]) + mixed(numbers + np.uint64(1)))[full])
-            empty = parts - int(full.sum())
-            if empty <= spare:
+            signed = mixed((sums[cuts[1:]] - sums[cuts[:-1]]) + mixed(numbers + np.uint64(1 + (kind << 32))))
+            full = np.diff(cuts) >= least
+            found.append(signed[full])
+            if parts - int(full.sum()) <= spare:
                 break
-            if kind == 1:  # such sets may have nothing but empty parts in common
-                found.append(mixed(numbers[~full] + np.uint64(1 << 33)))
+            if kind == 1:
+                found.append(signed[~full])
     return np.concatenate(found)
 
 
