@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
+import sys
+import types
 
 import numpy as np
 import regex
@@ -14,8 +17,10 @@ from tokenizers import Tokenizer
 SPLIT_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-# Chunks whose ids one encoder remembers at most (about 100 MB); then it starts afresh.
-REMEMBERED_CHUNKS = 400_000
+# Marks that often end a word and are a part of their own.
+MARKS = frozenset(".,;:!?")
+# Chunks whose ids one encoder remembers at most (about 150 MB); then it starts afresh.
+REMEMBERED_CHUNKS = 600_000
 
 
 def read_tokenizer(path: str | None, name: str) -> str:
@@ -73,12 +78,23 @@ class TextEncoder:
         self._letters = byte_letters()
         self._chunks = _Chunks(self._encode_chunk)
 
+    def _ids(self, letters: str) -> bytes:
+        ids = [token.id for token in self._model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = []
-        for part in SPLIT_PATTERN.findall(chunk):
-            word = part.encode("utf-8").decode("latin-1").translate(self._letters)
-            ids += [token.id for token in self._model.tokenize(word)]
-        return np.array(ids, dtype="<u4").tobytes()
+        """The ids of a stretch of text that nothing merges into from outside."""
+        word = chunk[1:]
+        if chunk[:1] == " ":
+            # Most chunks are a word, or one and a mark behind it; these need no pattern.
+            if word.isalpha() and word.isascii():
+                return self._ids(self._letters[0x20] + word)
+            if word[-1:] in MARKS and word[:-1].isalpha():
+                return self._chunks[word[:-1]] + self._ids(word[-1])
+        parts = SPLIT_PATTERN.findall(chunk)
+        return b"".join(
+            self._ids(part.encode("utf-8").decode("latin-1").translate(self._letters)) for part in parts
+        )
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; null and empty texts have none."""
@@ -93,3 +109,12 @@ class TextEncoder:
         except KeyError:  # a run of white space holds a blank, so it must not be cut everywhere
             first, *rest = re.split(r" (?=\S)", text)
         return self._encode_chunk(first) + b"".join(map(self._chunks.__getitem__, rest))
+
+
+def worker_encoder(definition: str) -> TextEncoder:
+    """The encoder of this Python process. Spark runs one task after another in a worker, and each
+    goes on with the chunks that those before it have encoded."""
+    state = sys.modules.setdefault("tallyframe_worker_state", types.ModuleType("tallyframe_worker_state"))
+    if getattr(state, "definition", None) != definition:
+        state.definition, state.encoder = definition, TextEncoder(definition)
+    return state.encoder

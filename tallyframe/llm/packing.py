@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from tallyframe.llm.common import stored, text_of
-from tallyframe.llm.encoding import TextEncoder, read_tokenizer
+from tallyframe.llm.encoding import read_tokenizer, worker_encoder
 from tallyframe.sources.tables import read_table
 
 # Pieces packed together by one task. Each such group leaves a few sequences partly filled, about
@@ -84,7 +84,7 @@ def token_pieces(
     schema = StructType(fields)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):

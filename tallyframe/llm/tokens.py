@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from tallyframe.llm.common import text_of
-from tallyframe.llm.encoding import TextEncoder, read_tokenizer
+from tallyframe.llm.encoding import read_tokenizer, worker_encoder
 from tallyframe.session import fresh_subdir
 from tallyframe.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def write_tokens(
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         before = 0
         for batch in batches:
