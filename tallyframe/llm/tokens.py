@@ -121,7 +121,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def ids_crc32(ids):
     """Unsigned crc32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
     return ids.map(lambda x: zlib.crc32(np.asarray(x).astype("<u4").tobytes()))
