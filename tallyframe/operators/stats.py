@@ -42,17 +42,24 @@ def _label(column: str):
     return F.coalesce(F.col(column).cast("string"), F.lit("null"))
 
 
-def crosstab(df: DataFrame, row_col: str, col_col: str, max_columns: int = 10_000) -> DataFrame:
+def pair_counts(df: DataFrame, first: str, second: str, name: str = "pairs") -> DataFrame:
+    """How often each pair of values occurs, one row per pair; nulls are values of their own.
+
+    This is the long form of ``crosstab``, for columns with very many distinct values: no label
+    reaches the driver, and the counts are combined in each task before the shuffle.
+    """
+    return df.groupBy(first, second).agg(F.count(F.lit(1)).alias(name))
+
+
+def crosstab(df: DataFrame, row_col: str, col_col: str) -> DataFrame:
     """Pair-frequency table: one row per ``row_col`` value, one column per ``col_col`` value.
 
     The first column is named ``<row_col>_<col_col>``; cells count pairs, 0 when none; null
-    values are labelled ``null``. Only the distinct column labels reach the driver, and at most
-    ``max_columns`` of them: a wider table is refused rather than built.
+    values are labelled ``null``. Only the distinct column labels reach the driver, as they become
+    the result's schema. Planning slows down with thousands of columns; ``pair_counts`` does not.
     """
     labels_df = df.select(F.col(col_col).alias("_v")).distinct().orderBy("_v")
-    labels = [r[0] for r in labels_df.select(_label("_v")).limit(max_columns + 1).collect()]
-    if len(labels) > max_columns:
-        raise ValueError(f"{col_col} has more than {max_columns} distinct values")
+    labels = [r[0] for r in labels_df.select(_label("_v")).collect()]
     first = f"{row_col}_{col_col}"
     pairs = df.select(_label(row_col).alias(first), _label(col_col).alias("_col"))
     wide = pairs.groupBy(first).pivot("_col", labels).agg(F.count(F.lit(1)))

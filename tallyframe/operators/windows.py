@@ -6,7 +6,7 @@ below instead reduce the data before the wide step, so no task has to hold a who
 - ``descending_ranks`` counts lines per distinct value first. The window then runs over one row
   per (group, value), and the ranks are joined back to the lines.
 - ``running_max`` range-partitions the rows by the full ordering, so a hot group is spread over
-  many tasks. Each task computes the running maximum of its slice, and a small table of slice
+  many tasks, and writes these slices once. Each task then computes the running maximum of its slice, and a small table of slice
   maxima supplies the maximum of all earlier slices of the same group.
 """
 
@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import written_once
 
 def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> Column:
     cond = None
@@ -65,7 +66,10 @@ def running_max(
     otherwise ties are taken in an arbitrary but fixed order. Group keys must not be null.
     """
     tagged = df.withColumn("_seq", F.monotonically_increasing_id())
-    sliced = tagged.repartitionByRange(*groups, *order, "_seq").withColumn("_slice", F.spark_partition_id())
+    # Both the running and the slice maxima must come from the same slices, so these are written.
+    sliced = written_once(
+        tagged.repartitionByRange(*groups, *order, "_seq").withColumn("_slice", F.spark_partition_id()), "slices"
+    )
     within = Window.partitionBy(*groups, "_slice").orderBy(*order, "_seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -3,16 +3,17 @@
 Spark's text source splits large files into blocks that different tasks read, and it does not
 number lines. ``read_numbered_lines`` numbers them without reading any file in one piece:
 
-1. Every line gets a per-task sequence number.
+1. The text is read once. Every line is written, with its file, its block and a per-task sequence
+   number, to a table in the shared folder. How Spark splits files depends on the number of cores,
+   so a second read could cut other blocks; the written table can't change.
 2. A small table of lines per (file, block) gives each block's offset within its file.
 3. A join adds the offsets back.
 
-The block table has one row per file block, a tiny fraction of the lines. It is written once with
-``checkpoint()``, so it is computed a single time and survives the loss of executors. Its size is
-then measured. Within ``BROADCAST_BYTES`` (about two million blocks, some 250 TB of input at
-128 MB blocks) it is broadcast, and the lines are joined where they were read, without a shuffle.
-A larger table is joined with a shuffle instead. Lines end at ``\\n``
-only, so a carriage return before it stays part of the line, where the parsers can see it.
+The block table has one row per file block, a tiny fraction of the lines. Within ``BROADCAST_BYTES``
+(about two million blocks, some 250 TB of input at 128 MB blocks) it is broadcast, and the lines are
+joined where they are read, without a shuffle. A larger table is joined with a shuffle instead. Lines
+end at ``\\n`` only, so a carriage return before it stays part of the line, where the parsers can see
+it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import written_once
+
 # Largest estimated size of the (file, block) table that is joined by broadcast.
 BROADCAST_BYTES = 256 * 1024 * 1024
 # Estimated bytes of one block-table row besides its path: block start, first number, offset.
@@ -42,12 +45,13 @@ def read_numbered_lines(spark: SparkSession, pattern: str, name_depth: int = 2)
 
     ``file_name`` is the last ``name_depth`` components of each file's path.
     """
-    raw = spark.read.option("lineSep", "\n").text(pattern).select(
+    text = spark.read.option("lineSep", "\n").text(pattern).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
+    raw = written_once(text, "lines")
     blocks = raw.groupBy("_path", "_block").agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_lines")
     )

@@ -126,8 +126,28 @@ def test_crosstab_labels_nulls(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("b", None)], "s string, q int")
     got = {r[0]: r.asDict() for r in stats.crosstab(df, "s", "q").collect()}
     assert got["a"]["1"] == 2 and got["null"]["2"] == 1 and got["b"]["null"] == 1 and got["b"]["1"] == 0
-    with pytest.raises(ValueError):
-        stats.crosstab(spark.range(20).withColumn("s", F.lit("x")), "s", "id", max_columns=10)
+
+
+def test_crosstab_and_pair_counts_have_no_limit(spark):
+    rows = spark.range(12_000).withColumn("s", F.lit("x"))
+    assert len(stats.crosstab(rows.where("id < 300"), "s", "id").columns) == 301
+    assert stats.pair_counts(rows, "s", "id").agg(F.count("id"), F.sum("pairs")).first() == (12_000, 12_000)
+
+
+def test_running_max_does_not_depend_on_the_plan(spark):
+    rnd = random.Random(8)
+    rows = [(rnd.randrange(5), k, rnd.randrange(10_000), "more") for k in range(5000)]
+    df = spark.createDataFrame(rows, "customer_id long, t long, quantity int, extra string").repartition(8)
+    want = df.withColumn("run", F.max("quantity").over(Window.partitionBy("customer_id").orderBy("t")))
+    names = ["spark.sql.exchange.reuse", "spark.sql.adaptive.coalescePartitions.enabled"]
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name in names:
+            spark.conf.set(name, "false")
+        assert _bag(windows.running_max(df, ["customer_id"], ["t"], "quantity", "run")) == _bag(want)
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
 
 
 def test_cleaning_keeps_empty_strings_and_nan_counts_missing(spark):

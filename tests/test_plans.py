@@ -3,6 +3,8 @@ hot path, and partition-local operators do not shuffle."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tallyframe.plans import flights, invoice_dates, invoice_nested, invoice_nulls, invoice_text, invoice_windows
@@ -54,9 +56,9 @@ def test_repartition_then_merge_has_one_exchange_before_coalesce(spark, data_roo
     assert "hashpartitioning(dest_country_name" in p and "Coalesce 2" in p
 
 
-def test_running_max_spreads_groups_by_range(spark, data_root):
+def test_running_max_spreads_groups_by_slice(spark, data_root):
     p = plan(invoice_windows.customer_running_max_quantity(spark, f"{data_root}/sf0.001"))
-    assert "rangepartitioning(customer_id" in p
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, _slice", p)
 
 
 def test_top_k_avoids_a_full_sort(spark, data_root):

@@ -8,6 +8,7 @@ import re
 import time
 from collections import Counter
 
+from pyspark.sql import functions as F
 
 from tallyframe.sources import flight_json, invoice_csv
 from tallyframe.sources.lines import read_numbered_lines
@@ -267,3 +268,20 @@ def test_line_numbers_without_broadcast(spark, tmp_path, monkeypatch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == {("a/one.txt", i + 1): t for i, t in enumerate(text)}
+
+
+def test_line_numbers_survive_a_change_of_cores(spark, tmp_path):
+    """Spark splits files by the number of cores, which can change between planning and running."""
+    name = "spark.sql.leafNodeDefaultParallelism"
+    (tmp_path / "src" / "feed").mkdir(parents=True)
+    sizes = {"large.txt": 600_000} | {f"small{k}.txt": 2000 for k in range(20)}
+    for file, n in sizes.items():
+        (tmp_path / "src" / "feed" / file).write_text("".join(f"{k} a line of text\n" for k in range(1, n + 1)))
+    try:
+        spark.conf.set(name, "2")
+        lines = read_numbered_lines(spark, f"{tmp_path}/src/*/*.txt")
+        spark.conf.set(name, "16")
+        right = F.sum((F.col("line_no") == F.split("line", " ")[0].cast("long")).cast("long"))
+        assert lines.agg(F.count("line"), right).first() == (sum(sizes.values()),) * 2
+    finally:
+        spark.conf.unset(name)
