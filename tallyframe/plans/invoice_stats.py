@@ -87,6 +87,17 @@ def stock_quantity_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     return stats.crosstab(lines, "stock_code", "quantity")
 
 
+def stock_quantity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per (stock code, quantity) pair, one row per pair, for any number of quantities."""
+    lines = invoice_lines(spark, folder).select("stock_code", "quantity")
+    return stats.pair_counts(lines, "stock_code", "quantity", "line_count")
+
+
+STOCK_QUANTITY_PAIRS_SQL = """
+SELECT stock_code, quantity, count(*) AS line_count FROM invoice_lines GROUP BY stock_code, quantity
+"""
+
+
 def frequent_codes_quantities(spark: SparkSession, folder: str) -> DataFrame:
     """Stock codes and quantities on more than 1% of the lines, with possible false positives."""
     lines = invoice_lines(spark, folder).select("stock_code", "quantity")
