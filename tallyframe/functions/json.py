@@ -25,11 +25,14 @@ def is_json_object(text: str | Column) -> Column:
     """True when the text is exactly one complete JSON object: false for blank, cut-off or
     non-object text, and for text holding a second value after the first.
 
-    Wrapped in brackets, the text must parse as an array of exactly one element.
+    Wrapped in brackets, the text must parse as an array of exactly one element. Strings and names
+    in single quotes are not JSON, though Spark's JSON functions read them unless told otherwise.
     """
     c = as_col(text)
-    single = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.coalesce(looks_like_object(c) & single, F.lit(False))
+    wrapped = F.concat(F.lit("["), c, F.lit("]"))
+    single = F.json_array_length(wrapped) == 1
+    strict = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(looks_like_object(c) & single & strict, F.lit(False))
 
 
 def path_text(text: str | Column, path: str) -> Column:

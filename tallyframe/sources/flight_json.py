@@ -35,9 +35,12 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 
 def _name_is_text(variant: Column, key: str) -> Column:
-    """True when ``key`` is absent, JSON null or a JSON string in the parsed object."""
+    """True when ``key`` is absent, JSON null or a JSON string in the parsed object.
+
+    An object that repeats a key has no variant, so its names can't be told and it doesn't pass.
+    """
     kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{key}", "variant"))
-    return F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
+    return variant.isNotNull() & F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

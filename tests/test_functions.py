@@ -135,3 +135,12 @@ def test_registered_udf_in_sql(spark):
 def test_integer_reading(spark, ansi):
     got = one(spark, [("100000043",), ("C100000043",), (None,)], "s string", numeric.as_integer("s"))
     assert [r[0] for r in got] == [100000043, None, None]
+
+
+def test_only_strict_json_is_an_object(spark):
+    # Lines made up for this test: single quotes, a second value, a missing end.
+    wrong = ["{'count':3}", """{"a":1,"b":'x'}""", """{"a":{"b":'c'}}""", '{"a":1} {"b":2}', '{"a":1', ""]
+    right = ["{}", """{"a":"it's"}""", '{"a":[1,2],"c":null,"d":1.50}']
+    rows = spark.createDataFrame([(x,) for x in wrong + right], "line string")
+    found = {r[0]: r[1] for r in rows.select("line", jsonf.is_json_object("line")).collect()}
+    assert found == {x: False for x in wrong} | {x: True for x in right}
