@@ -265,6 +265,19 @@ def test_quality_rules_hold_on_held_out_documents(spark, data_root):
     assert found.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.97
 
 
+def test_lasso_weights_meet_the_conditions_of_a_minimum():
+    rnd = np.random.default_rng(4)
+    features = rnd.random((3000, 12)) < 0.4
+    labels = (rnd.random(3000) < 1 / (1 + np.exp(1 - 3 * features[:, 0] + 2 * features[:, 1]))).astype(float)
+    intercept, weights = quality.lasso_weights(features, labels, 0.01)
+    slope = (1 / (1 + np.exp(-(intercept + features @ weights))) - labels) / len(labels)
+    assert abs(slope.sum()) < 1e-5
+    used = weights != 0
+    assert used[:2].all() and not used.all()
+    assert np.allclose((slope @ features)[used], -0.01 * np.sign(weights[used]), atol=1e-5)
+    assert (np.abs((slope @ features)[~used]) <= 0.01 + 1e-5).all()
+
+
 def test_quality_without_two_kinds_of_labels(spark, documents, empty):
     labels = spark.createDataFrame([(1, 1), (2, None), (5, 1)], "doc_id long, quality int")
     names = list(quality.text_statistics(F.lit("")))
