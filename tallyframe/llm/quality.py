@@ -180,7 +180,10 @@ def good_documents(documents: DataFrame, model: RuleModel, least: float = 0.7, t
     """
     document = F.struct("*").alias("document")
     statistics = text_statistics(text_of(F.col("document")[text_column]))
-    scored = documents.select(document).select("document", *[c.alias(n) for n, c in statistics.items()])
+    # Spark moves a filter below a projection and would work out each statistic anew for every rule
+    # that names it, but moves none below a generator.
+    row = F.struct("document", *[c.alias(n) for n, c in statistics.items()])
+    scored = documents.select(document).select(F.inline(F.array(row)))
     return scored.where(model.score() >= least).select("document.*")
 
 

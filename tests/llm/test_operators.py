@@ -278,6 +278,15 @@ def test_lasso_weights_meet_the_conditions_of_a_minimum():
     assert (np.abs((slope @ features)[~used]) <= 0.01 + 1e-5).all()
 
 
+def test_quality_filter_agrees_with_the_scores(spark, documents):
+    model = quality.RuleModel(-1.0, [(("chars", ">", 100.0), ("letter_share", "<=", 0.9))], [3.0])
+    statistics = [c.alias(n) for n, c in quality.text_statistics(F.coalesce("text", F.lit(""))).items()]
+    good = documents.select("doc_id", *statistics).where(model.score() > 0.5).select("doc_id")
+    kept = quality.good_documents(documents, model, least=0.5)
+    found = sorted(r["doc_id"] for r in kept.collect())
+    assert found == sorted(r["doc_id"] for r in good.collect()) == [5, 6, 6, 7, 8]
+
+
 def test_quality_without_two_kinds_of_labels(spark, documents, empty):
     labels = spark.createDataFrame([(1, 1), (2, None), (5, 1)], "doc_id long, quality int")
     names = list(quality.text_statistics(F.lit("")))
