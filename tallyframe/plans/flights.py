@@ -202,20 +202,22 @@ FROM (SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE
 """
 
 
-def flight_column_forms(spark: SparkSession, folder: str) -> DataFrame:
-    """One projection showing the column forms: a renamed column, a copy under a name with a
-    blank and a dash (quoted with backticks in SQL text), a literal, a cast, and a dropped column."""
-    routes = flight_summary(spark, folder).withColumn("This Long Column-Name", F.expr("origin_country_name"))
-    shaped = routes.selectExpr(
-        "*", "`This Long Column-Name` AS `new col`", "1 AS One", "CAST(count AS string) AS count_text"
+def flight_route_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The flight summaries as a report shows them: readable headings, the year of each file, and
+    counts as text with their unit beside them."""
+    year = F.regexp_extract("file_name", r"([0-9]{4})-summary\.json$", 1).try_cast("int")
+    rows = flight_summary(spark, folder).withColumn("Year", year)
+    counted = rows.selectExpr("*", "CAST(`count` AS string) AS `Number of flights`", "'flights' AS `Unit`")
+    headed = counted.withColumnRenamed("dest_country_name", "Flying to").withColumnRenamed(
+        "origin_country_name", "Flying from"
     )
-    return shaped.withColumnRenamed("dest_country_name", "dest").drop("file_name")
+    return headed.drop("count", "file_name")
 
 
-FLIGHT_COLUMN_FORMS_SQL = """
-SELECT dest_country_name AS dest, origin_country_name, "count",
-       origin_country_name AS "This Long Column-Name", origin_country_name AS "new col",
-       1 AS One, CAST("count" AS VARCHAR) AS count_text
+FLIGHT_ROUTE_EXPORT_SQL = """
+SELECT dest_country_name AS "Flying to", origin_country_name AS "Flying from",
+       TRY_CAST(regexp_extract(file_name, '([0-9]{4})-summary\\.json$', 1) AS INTEGER) AS "Year",
+       CAST("count" AS VARCHAR) AS "Number of flights", 'flights' AS "Unit"
 FROM flight_summary
 """
 

@@ -29,6 +29,8 @@ FIELD_AFTER_COMMA = f",({FIELD})"
 QUANTITY_SHAPE = r"^[+-]?[0-9]+\z"
 PRICE_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 CUSTOMER_SHAPE = r"^[+-]?[0-9]+(\.0*)?\z"
+# A number with an exponent, such as 1.2e4; it may be whole or not.
+EXPONENT_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]{1,2}\z"
 
 # Typed columns of an ingested line, in output order.
 OUTPUT_COLUMNS = (
@@ -52,6 +54,15 @@ def _unquote(raw: Column) -> Column:
     return F.when(raw.startswith('"'), inner).otherwise(raw)
 
 
+def _whole_number(text: Column) -> Column:
+    """The 64-bit value of a number's text, however written; null if it isn't whole or is too large."""
+    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
+    scaled = text.try_cast("decimal(38,15)")
+    return F.when(text.rlike(CUSTOMER_SHAPE), digits).when(
+        text.rlike(EXPONENT_SHAPE) & (scaled == F.floor(scaled)), scaled.try_cast("bigint")
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type every data line of ``(file_name, line_no, line)`` rows and name what is wrong with it.
 
@@ -76,7 +87,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     quantity_ok = val["Quantity"].rlike(QUANTITY_SHAPE) & val["Quantity"].try_cast("int").isNotNull()
     ts = parse_invoice_time(val["InvoiceDate"])
     price_ok = val["UnitPrice"].rlike(PRICE_SHAPE)
-    customer_ok = (val["CustomerID"] == "") | val["CustomerID"].rlike(CUSTOMER_SHAPE)
+    customer = _whole_number(val["CustomerID"])
+    customer_ok = (val["CustomerID"] == "") | customer.isNotNull()
     required_ok = (val["InvoiceNo"] != "") & (val["StockCode"] != "") & (val["Country"] != "")
     reason = (
         F.when(~F.col("_shaped"), F.lit("not eight well-quoted fields"))
@@ -88,9 +100,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     # An empty unquoted description is missing; a quoted empty one ("") is the empty string.
     description = F.when(raw["Description"] == "", F.lit(None).cast("string")).otherwise(val["Description"])
-    customer = F.when(val["CustomerID"] == "", F.lit(None).cast("bigint")).otherwise(
-        F.regexp_extract(val["CustomerID"], r"^([+-]?[0-9]+)", 1).try_cast("bigint")
-    )
     typed = F.struct(
         val["InvoiceNo"].alias("invoice_no"),
         val["StockCode"].alias("stock_code"),

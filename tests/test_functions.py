@@ -73,15 +73,15 @@ def test_dates(spark, ansi):
 def test_date_patterns_and_arithmetic(spark, ansi):
     got = one(
         spark,
-        [("2017-12-11", "2016-20-12")],
+        [("2024-03-02", "2024-29-02")],
         "a string, b string",
         dates.parse_date("a", "yyyy-dd-MM"),
         dates.parse_date("b"),
         dates.parse_date("b", "yyyy-dd-MM"),
-        dates.months_between(F.lit(dt.date(2016, 1, 1)), dt.date(2017, 5, 22)),
+        dates.months_between(F.lit(dt.date(2024, 2, 29)), dt.date(2024, 4, 30)),
         dates.days_between(dates.shift_days(F.lit(dt.date(2020, 3, 1)), -7), F.lit(dt.date(2020, 3, 1))),
     )
-    assert tuple(got[0]) == (dt.date(2017, 11, 12), None, dt.date(2016, 12, 20), -16.67741935, -7)
+    assert tuple(got[0]) == (dt.date(2024, 2, 3), None, dt.date(2024, 2, 29), -2.0, -7)
 
 
 def test_file_day_text(spark, ansi):
@@ -108,16 +108,16 @@ def test_arrays_and_maps_are_null_safe(spark, ansi):
 
 def test_json_paths(spark, ansi):
     rows = [
-        ('{"myJSONKey" : {"myJSONValue" : [1, 2, 3]}}',),
-        ('{"myJSONKey": 1',),
+        ('{"count": 3, "legs" : {"stops" : ["Malta", "Chad"]}}',),
+        ('{"legs": 1',),
         ("",),
         ('{"a":1} x',),
-        ('\t{"myJSONKey": {"myJSONValue": [1, 5]}}\r',),
-        ('{"myJSONKey": 1} {"myJSONKey": 2}',),
+        ('\t{"legs": {"stops": [1, 5]}}\r',),
+        ('{"legs": 1} {"legs": 2}',),
     ]
-    got = one(spark, rows, "s string", jsonf.path_text("s", "$.myJSONKey.myJSONValue[1]"), jsonf.is_json_object("s"))
+    got = one(spark, rows, "s string", jsonf.path_text("s", "$.legs.stops[1]"), jsonf.is_json_object("s"))
     assert [tuple(r) for r in got] == [
-        ("2", True), (None, False), (None, False), (None, False), ("5", True), (None, False)
+        ("Chad", True), (None, False), (None, False), (None, False), ("5", True), (None, False)
     ]
 
 

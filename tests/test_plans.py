@@ -71,7 +71,7 @@ ROW_LEVEL = [
                     "description_trim_pad", "description_color_replace", "description_leet_translate",
                     "description_color_extract", "description_black_white", "color_keyword_flags",
                     "description_customer_coalesce", "line_value_power", "price_rounding"]),
-    (flights, ["flight_within_country", "flight_low_count_filter", "flight_rows_append", "flight_column_forms",
+    (flights, ["flight_within_country", "flight_low_count_filter", "flight_rows_append", "flight_route_export",
                "flight_json_fields", "flight_sample", "flight_random_split"]),
     (invoice_dates, ["invoice_date_parse", "invoice_date_shifts", "invoice_date_filter", "invoice_load_stamp"]),
     (invoice_nested, ["description_invoice_struct", "description_word_arrays", "description_word_rows",

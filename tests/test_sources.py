@@ -285,3 +285,15 @@ def test_line_numbers_survive_a_change_of_cores(spark, tmp_path):
         assert lines.agg(F.count("line"), right).first() == (sum(sizes.values()),) * 2
     finally:
         spark.conf.unset(name)
+
+
+def test_customer_ids_are_whole_numbers_of_64_bits(spark):
+    # Ids made up for this test.
+    ids = {"12345": 12345, "12345.0": 12345, "1.2e4": 12000, "": None}
+    wrong = ["12345678901234567890", "1.5e0", "1.5", "9e40", "e4"]
+    line = "536365,85123A,LANTERN,6,12/1/2010 8:26,2.55,{},France"
+    rows = [("f.csv", n + 1, line.format(x)) for n, x in enumerate([*ids, *wrong])]
+    parsed = invoice_csv.parse_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    found = {r["line_no"]: (r["customer_id"], r["reason"]) for r in parsed.collect()}
+    assert [found[k + 1] for k in range(len(ids))] == [(x, None) for x in ids.values()]
+    assert {found[k + 1][1] for k in range(len(ids), len(rows))} == {"customer id is not a whole number"}
