@@ -133,6 +133,19 @@ def test_chat_texts_leave_out_prefixes(spark):
     assert conversations.chat_texts(turns.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("limits", [{"turns_per_row": 50}, {"bytes_per_row": 1000}])
+def test_an_id_shared_by_many_chats_makes_many_rows(spark, limits):
+    # Made-up turns; all but one chat lack an id, and their turn numbers repeat.
+    said = [(k % 3, f"r{k % 2}", f"said {k:04}") for k in range(1200)]
+    rows = [(None, *t) for t in said + said[:100]] + [(1, 0, "user", "hello")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = conversations.chat_texts(turns, "<", ">", **limits).orderBy("conv_id", "part").collect()
+    parts = [r["text"] for r in found if r["conv_id"] is None]
+    assert "".join(parts) == "".join(f"<{role}\n{text}>\n" for _, role, text in sorted(said))
+    assert len(parts) >= 14 and max(text.count("<") for text in parts) <= 100
+    assert {r["n_turns"] for r in found} == {1200, 1} and found[-1]["text"] == "<user\nhello>\n"
+
+
 def _hits(text, items, size):
     """Hit words and items found, window by window."""
     split = lambda x: (x or "").encode().translate(decontamination.TO_WORDS).split()
