@@ -58,14 +58,14 @@ class TextEncoder:
 
     A byte-level vocabulary never merges across a blank that stands before a visible character.
     Texts are therefore cut there and each distinct chunk is encoded once, which gives the same ids
-    as encoding the text in one piece. Other vocabularies encode each text in one piece. Strings of
-    special tokens inside a text are ordinary text.
+    as encoding the text in one piece. Other vocabularies encode each text in one piece, and so are
+    texts in which a token added to the vocabulary is written out: it becomes that token's id.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         spec = json.loads(definition)
+        self._added = [token["content"] for token in spec.get("added_tokens") or []]
         split = spec.get("pre_tokenizer") or {}
         self._by_chunk = (
             spec.get("normalizer") is None
@@ -100,7 +100,7 @@ class TextEncoder:
         """The ids of one text; null and empty texts have none."""
         if not text:
             return b""
-        if not self._by_chunk:
+        if not self._by_chunk or any(token in text for token in self._added):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
         first, *rest = text.split(" ")

@@ -51,6 +51,8 @@ def test_encoder_gives_the_ids_of_the_whole_text():
     definition = read_tokenizer(None, "byte_bpe_50k.json")
     whole, encoder, rnd = Tokenizer.from_str(definition), TextEncoder(definition), random.Random(3)
     texts = ["".join(rnd.choice(" \n\t ab1é.,'s\x1c\x85ßZ²") for _ in range(rnd.randrange(30))) for _ in range(3000)]
+    texts += ["a <|endoftext|> b", "<|endoftext|>", "a<|endoftext|><|endoftext|>  b\n", "a <|endoftext| > b"]
+    assert 50256 in whole.encode(texts[-4], add_special_tokens=False).ids
     for text in texts:
         ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
