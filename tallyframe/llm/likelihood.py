@@ -219,7 +219,8 @@ class TokenShares:
         """
         words = self.tokens - self.texts
         new = min(1.0, max(1e-6, self.once / words)) if words else 1.0
-        own = np.log(np.maximum((1 - new) * counts / max(1, words), 1e-300))
+        with np.errstate(divide="ignore"):  # a word never seen has no arc of its own
+            own = np.log((1 - new) * counts / max(1, words))
         return (np.logaddexp(own, math.log(new) + lattice_scores) + math.log(1 - self.end_share)) / math.log(10)
 
     @property

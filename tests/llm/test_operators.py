@@ -250,6 +250,17 @@ def test_lattice_sums_over_all_segmentations():
     assert lattice.expected(word)[pieces.index(a)] >= 1
 
 
+def test_a_long_word_never_seen_scores_as_its_lattice_alone():
+    definition = read_tokenizer(None, "word_bpe_49k.json")
+    lattice = likelihood.Lattice.of(likelihood.vocabulary_pieces(definition))
+    word = np.frombuffer(("語" * 500 + "q7" * 250).encode(), np.uint8).reshape(1, -1)
+    shares = likelihood.TokenShares(tokens=110, distinct=50, texts=10, once=20)
+    alone = lattice.word_scores(word)
+    assert word.shape[1] == 2000 and alone[0] / np.log(10) < -1000
+    expected = (alone + np.log(0.2) + np.log(1 - shares.end_share)) / np.log(10)
+    assert shares.word(np.array([0]), alone) == pytest.approx(expected)
+
+
 def test_likelihood_of_odd_texts(spark, documents, empty):
     definition = read_tokenizer(None, "word_bpe_49k.json")
     rows = likelihood.text_likelihoods(documents, F.col("doc_id") == 5, definition).collect()
