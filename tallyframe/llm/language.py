@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import fold_of
+from tallyframe.llm.common import fold_of, stored
 from tallyframe.sources.tables import read_table
 
 # N-grams of one to three letters are counted in so many hashed slots.
@@ -90,20 +90,26 @@ def fit_languages(
     labelled: DataFrame,
     text_column: str = "text",
     lang_column: str = "lang",
-    key_column: str = "doc_id",
-    sample: int = 2000,
+    sample: int = 500,
     clusters: int = 3,
     outliers: float = 0.001,
 ) -> LanguageModel:
-    """Learn centroids from about ``sample`` labelled texts, picked by a hash of their key.
+    """Learn centroids from about ``sample`` different texts of each language, picked by their hash.
 
-    Rows without a language or a letter teach nothing; with none left, the model knows no language.
-    ``outliers`` is the share of a cluster's own documents that it would reject.
+    A language with fewer texts teaches all of them, so none is missed, however rare it is. Rows without
+    a language or a letter teach nothing; with none left, the model knows no language. ``outliers`` is the
+    share of a cluster's own documents that it would reject.
+
+    Each language is clustered in a task of its own; only its centroids reach the driver.
     """
-    some = labelled.where(F.col(lang_column).isNotNull())
-    share = min(1.0, sample / max(1, some.count()))
-    draw = F.pmod(F.xxhash64(F.lit("sample"), key_column), F.lit(1 << 30))
-    picked = some.where(draw < int(share * (1 << 30)) + 1).select(lang_column, text_column)
+    some = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    )
+    some = some.withColumn("draw", F.xxhash64(F.lit("sample"), "text"))
+    # Copies have one hash, so a text repeated very often neither fills nor empties a sample.
+    shares = some.groupBy("lang").agg((sample / F.approx_count_distinct("draw", 0.02)).alias("share"))
+    drawn = F.pmod("draw", F.lit(1 << 30)) < F.col("share") * (1 << 30)
+    picked = some.join(F.broadcast(shares), "lang").where(drawn)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
@@ -114,24 +120,38 @@ def fit_languages(
                 schema=pa.schema([("lang", pa.string()), ("counts", pa.binary())]),
             )
 
-    rows = picked.mapInArrow(count, "lang string, counts binary").limit(2 * sample).collect()
-    if not rows:
-        return LanguageModel([], np.zeros((0, SLOTS), np.float32), np.zeros(0), np.ones(SLOTS, np.float32))
-    counts = np.array([np.frombuffer(row["counts"], dtype=np.int32) for row in rows])
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    def matrix(table: pa.Table) -> np.ndarray:
+        return np.array([np.frombuffer(x, dtype=np.int32) for x in table["counts"].to_pylist()])
+
+    def holding(table: pa.Table) -> pa.Table:
+        """How many texts of a language there are, and how many hold each slot."""
+        held = (matrix(table) > 0).sum(axis=0)
+        return pa.table({"n": pa.array([table.num_rows], pa.int64()), "held": pa.array([held.tolist()], pa.list_(pa.int64()))})
+
+    distinct = picked.select("lang", "text").distinct()
+    counts = stored(distinct.mapInArrow(count, "lang string, counts binary"), "language-samples")
+    totals = counts.groupBy("lang").applyInArrow(holding, "n long, held array<long>").collect()
+    n, held = sum(row["n"] for row in totals), np.zeros(SLOTS, np.int64)
+    for row in totals:
+        held += np.array(row["held"])
+    idf = np.log((1 + n) / (1 + held)).astype(np.float32) + 1
     model = LanguageModel([], np.zeros((0, SLOTS), np.float32), np.zeros(0), idf)
-    vectors, langs = model.vectors(counts), np.array([row["lang"] for row in rows])
-    centroids, least = [], []
-    for lang in sorted(set(langs.tolist())):
-        own, cosines = _clusters(vectors[langs == lang], clusters)
+    if not n:
+        return model
+
+    def cluster(table: pa.Table) -> pa.Table:
+        own, cosines = _clusters(model.vectors(matrix(table)), clusters)
         nearest = cosines.argmax(axis=1)
-        for k, centroid in enumerate(own):
-            members = cosines[nearest == k, k]
-            model.languages.append(lang)
-            centroids.append(centroid)
-            least.append(float(np.quantile(members, outliers)) if len(members) else 1.0)
-    model.centroids, model.least = np.array(centroids, dtype=np.float32), np.array(least)
-    return model
+        members = [cosines[nearest == k, k] for k in range(len(own))]
+        least = [float(np.quantile(x, outliers)) if len(x) else 1.0 for x in members]
+        rows = [x.astype(np.float32).tobytes() for x in own]
+        columns = {"lang": pa.array([table["lang"][0].as_py()] * len(own), pa.string()), "least": pa.array(least, pa.float64())}
+        return pa.table({**columns, "centroid": pa.array(rows, pa.binary())})
+
+    found = counts.groupBy("lang").applyInArrow(cluster, "lang string, least double, centroid binary").collect()
+    found.sort(key=lambda row: row["lang"])
+    centroids = np.array([np.frombuffer(row["centroid"], np.float32) for row in found])
+    return LanguageModel([row["lang"] for row in found], centroids, np.array([row["least"] for row in found]), idf)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

@@ -278,6 +278,14 @@ def test_languages_are_told_apart_on_held_out_documents(spark, data_root):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_a_rare_language_is_learned(spark):
+    # Made-up texts: one language in ten thousand rows has three texts, in letters of its own.
+    rows = [(k, "en", prose(k, 4)) for k in range(10_000)] + [(k, "xx", f"жук {w} щит") for k, w in enumerate("абв")]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"), sample=50)
+    assert set(model.languages) == {"en", "xx"}
+    assert model.predict(["щит жук", prose(1, 9)])[0] == ["xx", "en"]
+
+
 def test_language_of_odd_texts(spark, documents, empty):
     for model in (language.fit_languages(documents.withColumn("lang", F.lit("en"))), language.fit_languages(empty.withColumn("lang", F.lit("en")))):
         found = {r["document"]["doc_id"]: r["lang_pred"] for r in language.identify_language(documents, model).collect()}
