@@ -27,8 +27,6 @@ from tallyframe.llm.encoding import byte_letters, read_tokenizer
 from tallyframe.llm.shingles import mixed
 from tallyframe.sources.tables import read_table
 
-# Longest piece used, in bytes.
-PIECE_BYTES = 16
 # Bytes of words handled together; bounds the memory of a lattice batch.
 BATCH_BYTES = 100_000
 # Words that make up at least this share of all training tokens are scored where they are read. There
@@ -52,7 +50,7 @@ def vocabulary_pieces(definition: str) -> list[tuple[bytes, bool]]:
     for piece in sorted(model["vocab"], key=model["vocab"].get):
         ends = piece.endswith(ending) and piece != ending
         letters = piece[: -len(ending)] if ends else piece
-        if len(letters) <= PIECE_BYTES and all(x in byte_of for x in letters):
+        if all(x in byte_of for x in letters):
             pieces.append((bytes(byte_of[x] for x in letters), ends))
     return pieces
 
@@ -82,10 +80,13 @@ class Lattice:
         return cls(tables, np.log(weights / weights.sum()))
 
     def _arcs(self, words: np.ndarray) -> dict[int, np.ndarray]:
-        """For each piece length, the piece at each start in each word (rows of equal length), or -1."""
-        length = words.shape[1]
+        """For each piece length, the piece at each start in each word (rows of equal length), or -1.
+
+        Lengths of which no word holds a piece are left out, except 1.
+        """
+        length, longest = words.shape[1], max(n for n, _ in self.tables)
         hashes, arcs = np.zeros(words.shape, np.uint64), {}
-        for n in range(1, min(length, PIECE_BYTES) + 1):
+        for n in range(1, min(length, longest) + 1):
             hashes = hashes[:, : length - n + 1] * STEP + BYTES[words[:, n - 1 :]]
             found = np.full(hashes.shape, -1)
             for ends, part in ((False, np.s_[:, :-1]), (True, np.s_[:, -1:])):
@@ -93,7 +94,8 @@ class Lattice:
                 if table is not None:
                     at = np.minimum(np.searchsorted(table[0], hashes[part]), len(table[0]) - 1)
                     found[part] = np.where(table[0][at] == hashes[part], table[1][at], -1)
-            arcs[n] = found
+            if n == 1 or (found >= 0).any():
+                arcs[n] = found
         return arcs
 
     def _forward(self, weights: dict[int, np.ndarray], length: int) -> np.ndarray:

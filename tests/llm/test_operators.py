@@ -250,6 +250,15 @@ def test_lattice_sums_over_all_segmentations():
     assert lattice.expected(word)[pieces.index(a)] >= 1
 
 
+def test_the_longest_pieces_of_the_vocabulary_are_used():
+    pieces = likelihood.vocabulary_pieces(read_tokenizer(None, "word_bpe_49k.json"))
+    piece, ends = max((x for x in pieces if x[1]), key=lambda x: len(x[0]))
+    assert len(piece) > 16 and max(len(x) for x, _ in pieces) == 32
+    lattice = likelihood.Lattice.of(pieces)
+    expected = lattice.expected(np.frombuffer(piece, np.uint8).reshape(1, -1))
+    assert expected[pieces.index((piece, ends))] > 0.5
+
+
 def test_a_long_word_never_seen_scores_as_its_lattice_alone():
     definition = read_tokenizer(None, "word_bpe_49k.json")
     lattice = likelihood.Lattice.of(likelihood.vocabulary_pieces(definition))
