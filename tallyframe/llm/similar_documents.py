@@ -159,31 +159,39 @@ def _parts(size_class: int, percent: int) -> tuple[int, int, int]:
 def signatures(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a set: similar sets share at least one.
 
-    The set takes part in its own size class and, as the smaller of a pair, in the next. A set with
-    too many sparse parts adds the parts of all its elements, common ones too, and if these are
-    sparse as well, also the sparse ones: two such sets may have no others in common.
+    The set takes part in its own size class and, as the smaller of a pair, in the next. Similar sets have
+    more than ``spare`` equal parts. If none of these is signed in one step below, both sets have too many
+    parts that the step leaves out, so both go on to the next: parts of enough elements, then those of
+    one, then parts of all elements, common ones too. Empty parts are never signed, as they are equal in
+    unrelated sets. Instead the last step signs single elements: of two similar sets in the same order, the
+    first element in common is among the first of both. Common elements come last in that order.
     """
     size_class = math.floor(math.log(len(hashes)) / math.log(100 / percent) + 1e-9) if percent < 100 else 0
-    own = hashes
+    own, often = hashes, hashes[:0]
     if len(common):
         at = np.searchsorted(common, hashes)
-        own = hashes[common[np.minimum(at, len(common) - 1)] != hashes]
-    found = []
+        held = common[np.minimum(at, len(common) - 1)] == hashes
+        own, often = hashes[~held], hashes[held]
+    found, settled = [], True
     for k in (size_class, size_class + 1):
         parts, spare, least = _parts(k, percent)
         edges = np.arange(parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
         numbers = np.arange(parts, dtype=np.uint64) + np.uint64(k << 40)
-        for kind, elements in enumerate((own, hashes)):
+        for kind, elements, leasts in ((0, own, (least, 1)), (1, hashes, (least,))):
             # Sorted hashes: each part is a stretch of them.
             cuts = np.append(np.searchsorted(elements, edges), len(elements))
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(elements ^ WORDS[9]))])
             signed = mixed((sums[cuts[1:]] - sums[cuts[:-1]]) + mixed(numbers + np.uint64(1 + (kind << 32))))
-            full = np.diff(cuts) >= least
-            found.append(signed[full])
-            if parts - int(full.sum()) <= spare:
+            sizes = np.diff(cuts)
+            enough = next((n for n in leasts if int((sizes < n).sum()) <= spare), None)
+            found.append(signed[sizes >= (enough or leasts[-1])])
+            if enough:
                 break
-            if kind == 1:
-                found.append(signed[~full])
+        else:
+            settled = False
+    if not settled:
+        first = len(hashes) - -(-percent * len(hashes) // 100) + 1
+        found.append(mixed(np.concatenate([own, often])[:first] ^ WORDS[8]))
     return np.concatenate(found)
 
 

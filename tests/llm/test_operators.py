@@ -240,6 +240,16 @@ def test_similar_groups_lose_no_link(spark, words, percent, monkeypatch):
     assert similar_documents.similar_groups(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [85, 80, 60])
+def test_unrelated_sets_share_no_signature(percent):
+    rnd, seen = np.random.default_rng(percent), set()
+    for size in [*range(1, 60), *range(100, 3000, 50)] * 3:
+        hashes = np.unique(rnd.integers(0, 1 << 64, size, dtype=np.uint64))
+        found = set(similar_documents.signatures(hashes, np.zeros(0, np.uint64), percent).tolist())
+        assert found and not found & seen
+        seen |= found
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = [(b"a", False), (b"b", False), (b"ab", False), (b"a", True), (b"b", True), (b"ab", True)]
     lattice = likelihood.Lattice.of(pieces)
