@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.plans import (
     flights,
     invoice_aggregates,
+    invoice_customers,
     invoice_dates,
     invoice_layout,
+    invoice_mining,
     invoice_nested,
     invoice_nulls,
     invoice_stats,
@@ -26,8 +28,10 @@ from tallyframe.plans import (
 PLAN_MODULES = (
     flights,
     invoice_aggregates,
+    invoice_customers,
     invoice_dates,
     invoice_layout,
+    invoice_mining,
     invoice_nested,
     invoice_nulls,
     invoice_stats,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -64,3 +64,28 @@ def keyed_split_labels(
 ) -> DataFrame:
     """``split_labels`` with the draw taken from the key hash instead of a per-task random stream."""
     return df.withColumn(name, _label(_key_fraction(seed, keys), weights))
+
+
+# Copies of one row that are numbered at a time.
+_COPIES = 4096
+
+
+def sample_per_group(df: DataFrame, group: str, rows: int, seed: int) -> DataFrame:
+    """Draw ``rows`` rows of each group, or all if it has fewer, without replacement.
+
+    Every copy of a row gets a number, and with it a draw that depends on the seed and the row alone; the
+    smallest draws of each group stay. So the same rows come out however the input is laid out. Each task
+    passes on ``rows`` rows of a group at most, so a large group meets in one task only as that many rows
+    from each.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    block = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / _COPIES))).alias("_block")
+    first = F.col("_block") * _COPIES + 1
+    numbered = counted.select("*", block).select(
+        *df.columns, F.explode(F.sequence(first, F.least(first + (_COPIES - 1), F.col("_copies")))).alias("_copy")
+    )
+    # The hash skips nulls, so a flag for each column tells a null from no value.
+    flags = F.concat(*(F.col(c).isNull().cast("string") for c in df.columns))
+    drawn = numbered.withColumn("_draw", F.xxhash64(F.lit(seed), flags, *df.columns, "_copy"))
+    order = Window.partitionBy(group).orderBy("_draw", *df.columns, "_copy")
+    return drawn.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= rows).select(*df.columns)

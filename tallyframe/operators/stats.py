@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Statistic names of ``describe``, in its row order.
@@ -38,6 +39,44 @@ def frequent_items(df: DataFrame, columns: Sequence[str], support: float) -> Dat
     return found.select(*[F.col(f"{c}_freqItems").alias(f"{c}_items") for c in columns])
 
 
+def frequent_values(df: DataFrame, columns: Sequence[str], support: Decimal) -> DataFrame:
+    """The values on more than ``support`` of the rows of each column, with exact counts.
+
+    A first pass keeps a few candidates per column, a fixed number that depends on ``support`` only; a
+    second counts just these. So no column's distinct values are shuffled. Returns column_name, value (as
+    text), line_count and share. Null is a value like any other.
+    """
+    # Twice as many candidates as can be frequent; nulls are no candidates there, so they are added.
+    found = df.stat.freqItems(list(columns), float(support) / 2)
+
+    def labelled(column: str) -> Column:
+        items = F.concat(F.col(f"{column}_freqItems").cast("array<string>"), F.array(F.lit(None).cast("string")))
+        return F.transform(items, lambda item: F.struct(F.lit(column).alias("column_name"), item.alias("value")))
+
+    candidates = found.select(F.inline(F.concat(*map(labelled, columns)))).distinct()
+    values = df.select(
+        F.inline(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns)))
+    )
+    chosen = F.broadcast(candidates.alias("_c"))
+    same = (F.col("_v.column_name") == F.col("_c.column_name")) & F.col("_v.value").eqNullSafe(F.col("_c.value"))
+    counts = values.alias("_v").join(chosen, same, "left_semi").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("line_count"))
+    rows = df.agg(F.count(F.lit(1)))
+    return counts.where(F.col("line_count") > rows.scalar() * F.lit(support)).select(
+        "column_name", "value", "line_count", (F.col("line_count") / rows.scalar()).alias("share")
+    )
+
+
+def describe_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per text column: the number of non-null values and the smallest and largest text by code point."""
+    summary = df.agg(*(
+        F.struct(
+            F.lit(c).alias("column_name"), F.count(c).alias("value_count"), F.min(c).alias("min_value"), F.max(c).alias("max_value")
+        ).alias(c)
+        for c in columns
+    ))
+    return summary.select(F.inline(F.array(*columns)))
+
+
 def _label(column: str):
     return F.coalesce(F.col(column).cast("string"), F.lit("null"))
 
