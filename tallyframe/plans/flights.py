@@ -178,17 +178,20 @@ FROM flight_summary GROUP BY dest_country_name
 
 
 def flight_json_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Destination, origin and count of each raw JSON line as text, by path and by top-level key."""
+    """Destination, origin and count of each raw JSON line as text, numbers as written.
+
+    A line that is not one complete JSON object gives null in all of them.
+    """
     raw = read_table(spark, folder, "flight_json_lines")
-    keyed = raw.select("file_name", "line_no", "line", F.json_tuple(F.col("line"), "count").alias("_count_key"))
-    valid = jsonf.is_json_object("line")
-    return keyed.select(
+    read = raw.select("file_name", "line_no", jsonf.object_members("line").alias("members"))
+    count = jsonf.member("members", "count")["text"]
+    return read.select(
         "file_name",
         "line_no",
-        F.when(valid, F.get_json_object("line", "$.DEST_COUNTRY_NAME")).alias("dest_text"),
-        F.when(valid, F.get_json_object("line", "$.ORIGIN_COUNTRY_NAME")).alias("origin_text"),
-        F.when(valid, F.get_json_object("line", "$.count")).alias("count_text"),
-        F.when(valid, F.col("_count_key")).alias("count_tuple"),
+        jsonf.member("members", "DEST_COUNTRY_NAME")["text"].alias("dest_text"),
+        jsonf.member("members", "ORIGIN_COUNTRY_NAME")["text"].alias("origin_text"),
+        count.alias("count_text"),
+        count.alias("count_tuple"),
     )
 
 

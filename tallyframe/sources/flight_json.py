@@ -1,21 +1,21 @@
 """Yearly flight summary JSON files: a declared schema, validation, quarantine and ingestion.
 
-Each line is parsed with the declared schema. A line is valid when it is one complete JSON
+Each line is parsed once, into its top-level members. A line is valid when it is one complete JSON
 object whose ``count`` is a JSON integer and whose country names, when present, are JSON strings
-or null. Key names match exactly. Blank lines are skipped; every other line is either a route row
-or a quarantined line.
+or null. Key names match exactly; other keys are ignored, also when they repeat. Blank lines are
+skipped; every other line is either a route row or a quarantined line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tallyframe.functions.json import is_json_object
+from tallyframe.functions.json import member, object_members
 from tallyframe.sources.invoice_csv import once_per_row
-from tallyframe.operators.layout import materialised
-from tallyframe.sources.lines import read_numbered_lines, split_whole_files
+from tallyframe.sources.lines import read_numbered_lines
+from tallyframe.sources.outcomes import INVALID, VALID, write_outcomes
 
 # Field metadata carried by the declared count column.
 COUNT_METADATA = {"hello": "world"}
@@ -27,51 +27,59 @@ ROUTE_SCHEMA = StructType(
         StructField("count", LongType(), False, metadata=COUNT_METADATA),
     ]
 )
-_PARSE_SCHEMA = StructType([*ROUTE_SCHEMA.fields, StructField("_corrupt", StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+# A JSON integer: no fraction and no exponent.
+INTEGER_SHAPE = r"^-?[0-9]+\z"
 
 OUTPUT_COLUMNS = ("dest_country_name", "origin_country_name", "count", "year", "file_name", "line_no")
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
-
-
-def _name_is_text(variant: Column, key: str) -> Column:
-    """True when ``key`` is absent, JSON null or a JSON string in the parsed object.
-
-    An object that repeats a key has no variant, so its names can't be told and it doesn't pass.
-    """
-    kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{key}", "variant"))
-    return variant.isNotNull() & F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
+# Columns of an ingested table.
+STORED_SCHEMA = StructType(
+    [
+        StructField("dest_country_name", StringType()),
+        StructField("origin_country_name", StringType()),
+        StructField("count", LongType(), metadata=COUNT_METADATA),
+        StructField("year", IntegerType()),
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+        StructField("reason", StringType()),
+        StructField("outcome", StringType()),
+    ]
+)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Route columns, ``line`` and ``reason`` (null when valid) for every non-blank line."""
     data = lines.where(~F.col("line").rlike(r"^\s*$"))
-    parsed = data.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.from_json("line", _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j"),
-        F.try_parse_json("line").alias("_v"),
+    members = data.select("file_name", "line_no", "line", object_members("line").alias("_members"))
+    destination, origin, count = (member("_members", field.name) for field in ROUTE_SCHEMA)
+    read = members.select(
+        "file_name", "line_no", "line", F.col("_members").isNotNull().alias("_object"),
+        destination.alias("_destination"), origin.alias("_origin"), count.alias("_count"),
     )
-    names_ok = _name_is_text(F.col("_v"), "DEST_COUNTRY_NAME") & _name_is_text(F.col("_v"), "ORIGIN_COUNTRY_NAME")
+    number = F.when(F.col("_count.text").rlike(INTEGER_SHAPE), F.col("_count.text").try_cast("bigint"))
+    missing = F.coalesce(F.col("_count.kind"), F.lit("null")) == "null"
+    names_ok = F.lit(True)
+    for name in ("_destination", "_origin"):
+        names_ok = names_ok & F.coalesce(F.col(f"{name}.kind"), F.lit("null")).isin("string", "null")
     reason = (
-        F.when(F.col("_j").isNull() | F.col("_j._corrupt").isNotNull() | ~is_json_object("line"),
+        F.when(~F.col("_object") | (~missing & ((F.col("_count.kind") != "number") | number.isNull())),
                F.lit("not one complete JSON object with an integer count"))
-        .when(F.col("_j.count").isNull(), F.lit("count is missing or null"))
+        .when(missing, F.lit("count is missing or null"))
         .when(~names_ok, F.lit("country name is not a string"))
     )
     year = F.regexp_extract("file_name", r"([0-9]{4})-summary\.json$", 1).try_cast("int")
     typed = F.struct(
-        F.col("_j.DEST_COUNTRY_NAME").alias("dest_country_name"),
-        F.col("_j.ORIGIN_COUNTRY_NAME").alias("origin_country_name"),
-        F.col("_j.count").alias("count"),
+        F.col("_destination.text").alias("dest_country_name"),
+        F.col("_origin.text").alias("origin_country_name"),
+        number.alias("count"),
         year.alias("year"),
         F.col("file_name"),
         F.col("line_no"),
         F.col("line"),
         reason.alias("reason"),
     )
-    rows = once_per_row(parsed, typed)
+    rows = once_per_row(read, typed)
     return rows.withColumn("count", F.col("count").alias("count", metadata=COUNT_METADATA))
 
 
@@ -89,20 +97,21 @@ def read_flight_json(spark: SparkSession, pattern: str, name_depth: int = 2) ->
     return valid_rows(parsed), quarantined_rows(parsed)
 
 
-def ingest_flight_json(
-    spark: SparkSession, pattern: str, table: str, quarantine: str, name_depth: int = 2
-) -> DataFrame:
-    """Read every file matching ``pattern`` (e.g. ``<root>/*/*-summary.json``), write valid routes to
-    ``table`` and invalid lines to ``quarantine`` (both must not exist yet); return the routes."""
-    with materialised(parse_lines(read_numbered_lines(spark, pattern, name_depth))) as parsed:
-        valid_rows(parsed).write.mode("errorifexists").parquet(table)
-        quarantined_rows(parsed).write.mode("errorifexists").parquet(quarantine)
-    return spark.read.parquet(table).select(*OUTPUT_COLUMNS)
+def ingest_flight_json(spark: SparkSession, pattern: str, path: str, name_depth: int = 2) -> DataFrame:
+    """Read every file matching ``pattern`` (e.g. ``<root>/*/*-summary.json``) into a new table at ``path``
+    that holds valid routes and invalid lines apart, and return the routes."""
+    write_outcomes(parse_lines(read_numbered_lines(spark, pattern, name_depth)), path)
+    return ingested_routes(spark.read.schema(STORED_SCHEMA).parquet(path))
+
+
+def ingested_routes(table: DataFrame) -> DataFrame:
+    """The valid routes of an ingested table."""
+    return table.where(F.col("outcome") == VALID).select(*OUTPUT_COLUMNS)
 
 
-def parse_whole_files(files: DataFrame, name_depth: int = 2) -> DataFrame:
-    """``parse_lines`` over rows of whole file texts, as a streaming source delivers them."""
-    return parse_lines(split_whole_files(files, name_depth))
+def ingested_quarantine(table: DataFrame) -> DataFrame:
+    """The invalid lines of an ingested table, each with the first rule it breaks."""
+    return table.where(F.col("outcome") == INVALID).select(*QUARANTINE_COLUMNS)
 
 
 def infer_schema_table(spark: SparkSession, pattern: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import parse_invoice_time
-from tallyframe.operators.layout import materialised
-from tallyframe.sources.lines import read_numbered_lines, split_whole_files
+from tallyframe.sources.lines import read_numbered_lines
+from tallyframe.sources.outcomes import INVALID, VALID, write_outcomes
 
 # Header line of every day file, in column order.
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -46,6 +46,11 @@ OUTPUT_COLUMNS = (
     "line_no",
 )
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
+# Columns of an ingested table, apart from the day it is partitioned by.
+STORED_SCHEMA = (
+    "invoice_no string, stock_code string, description string, quantity int, invoice_ts timestamp, unit_price double, "
+    "customer_id bigint, country string, file_name string, line_no bigint, line string, reason string, outcome string"
+)
 
 
 def _unquote(raw: Column) -> Column:
@@ -146,36 +151,26 @@ def day_pattern(root: str, day: str) -> str:
     return f"{root.rstrip('/')}/*/{day}.csv"
 
 
-def write_valid(valid: DataFrame, table: str) -> None:
-    """Write valid lines partitioned by invoice day.
-
-    Rows are range-partitioned on (day, file, line) first, so each task writes few day folders
-    and a very busy day is still split over several tasks.
-    """
-    dated = valid.withColumn("invoice_day", F.to_date("invoice_ts"))
-    ranged = dated.repartitionByRange("invoice_day", "file_name", "line_no")
-    ranged.write.mode("errorifexists").partitionBy("invoice_day").parquet(table)
+def write_ingested(parsed: DataFrame, path: str) -> None:
+    """Write parsed lines to a new table: valid ones partitioned by invoice day, invalid ones apart."""
+    write_outcomes(parsed.withColumn("invoice_day", F.to_date("invoice_ts")), path, ["invoice_day"])
 
 
-def ingest_invoice_csv(
-    spark: SparkSession, pattern: str, table: str, quarantine: str, name_depth: int = 2
-) -> DataFrame:
-    """Read all CSV files matching ``pattern``, write valid lines to ``table`` partitioned by invoice
-    day and invalid ones to ``quarantine`` (both must not exist yet), and return the valid table."""
-    with materialised(parse_lines(read_numbered_lines(spark, pattern, name_depth))) as parsed:
-        write_valid(valid_rows(parsed), table)
-        quarantined_rows(parsed).write.mode("errorifexists").parquet(quarantine)
-    return read_ingested(spark, table)
+def ingest_invoice_csv(spark: SparkSession, pattern: str, path: str, name_depth: int = 2) -> DataFrame:
+    """Read all CSV files matching ``pattern`` into a new table at ``path`` that holds valid lines, by invoice
+    day, and invalid lines apart, and return the valid lines."""
+    write_ingested(parse_lines(read_numbered_lines(spark, pattern, name_depth)), path)
+    return ingested_lines(spark.read.schema(STORED_SCHEMA).parquet(path))
 
 
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """An ingested table with the output columns, without the day partition column."""
-    return spark.read.parquet(table).select(*OUTPUT_COLUMNS)
+def ingested_lines(table: DataFrame) -> DataFrame:
+    """The valid lines of an ingested table."""
+    return table.where(F.col("outcome") == VALID).select(*OUTPUT_COLUMNS)
 
 
-def parse_whole_files(files: DataFrame, name_depth: int = 2) -> DataFrame:
-    """``parse_lines`` over rows of whole file texts, as a streaming source delivers them."""
-    return parse_lines(split_whole_files(files, name_depth))
+def ingested_quarantine(table: DataFrame) -> DataFrame:
+    """The invalid lines of an ingested table, each with the first rule it breaks."""
+    return table.where(F.col("outcome") == INVALID).select(*QUARANTINE_COLUMNS)
 
 
 def infer_schema_table(spark: SparkSession, pattern: str) -> DataFrame:

@@ -40,8 +40,9 @@ def relative_name(path: Column, depth: int) -> Column:
     return F.regexp_extract(decoded, f"({tail})$", 1)
 
 
-def read_numbered_lines(spark: SparkSession, pattern: str, name_depth: int = 2) -> DataFrame:
-    """Every physical line of the files matching ``pattern`` with its 1-based number in its file.
+def read_numbered_lines(spark: SparkSession, pattern: str | list[str], name_depth: int = 2) -> DataFrame:
+    """Every physical line of the files matching ``pattern``, or of the files listed, with its 1-based
+    number in its file.
 
     ``file_name`` is the last ``name_depth`` components of each file's path.
     """
@@ -67,18 +68,3 @@ def read_numbered_lines(spark: SparkSession, pattern: str, name_depth: int = 2)
         (F.col("_before") + F.col("_seq") - F.col("_first") + 1).alias("line_no"),
         "line",
     )
-
-
-def split_whole_files(files: DataFrame, name_depth: int = 2) -> DataFrame:
-    """Turn rows of whole file texts (``value`` and ``_metadata``) into numbered lines.
-
-    This is the streaming counterpart of ``read_numbered_lines``: a micro-batch hands over
-    complete files, so splitting each one at ``\\n`` numbers its lines directly. One final line
-    terminator does not start another line.
-    """
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    pieces = files.select(
-        relative_name(F.col("_metadata.file_path"), name_depth).alias("file_name"),
-        F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),
-    )
-    return pieces.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -2,22 +2,18 @@
 
 Lines are grouped by their invoice day, not their arrival, so late lines update the day they
 belong to; no watermark drops them. Spark keeps the totals in the state store of the checkpoint.
-Each micro-batch emits the totals that changed (update mode) and writes them to
-``<table>/epoch=<n>/attempt=<id>``, together with the number of rows written. A batch that
-is replayed after a restart writes a second attempt with the same content. A write cut short
-shows fewer rows than it declares, so ``read_current_totals`` ignores it. Nothing is overwritten
-or deleted.
+Each micro-batch writes all current totals, one row per day and country, as a table of its own, so
+a reader takes the newest one as it is; see ``epochs``.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.dates import invoice_day
+from tallyframe.streaming import epochs
 
 TOTAL_COLUMNS = ("date", "country", "total_quantity", "line_count")
 
@@ -30,26 +26,18 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _publisher(table: str):
-    def publish(batch: DataFrame, epoch: int) -> None:
-        # The batch is used twice (count, then write); keep it so the aggregation runs once.
-        changed = batch.select(*TOTAL_COLUMNS).persist()
-        try:
-            rows = changed.count()
-            target = f"{table.rstrip('/')}/epoch={epoch}/attempt={uuid.uuid4().hex}"
-            changed.withColumn("declared_rows", F.lit(rows)).write.mode("errorifexists").parquet(target)
-        finally:
-            changed.unpersist()
-
-    return publish
-
-
 def start_daily_totals(lines: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Start keeping ``table`` up to date from the streaming ``lines``; stops when input is drained."""
+    spark = lines.sparkSession
+    epochs.prepare(spark, table)
+
+    def write_totals(totals: DataFrame, epoch: int) -> None:
+        epochs.publish(spark, table, epoch, lambda path: totals.select(*TOTAL_COLUMNS).write.parquet(path))
+
     return (
         daily_totals(lines)
-        .writeStream.outputMode("update")
-        .foreachBatch(_publisher(table))
+        .writeStream.outputMode("complete")
+        .foreachBatch(write_totals)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -57,19 +45,5 @@ def start_daily_totals(lines: DataFrame, table: str, checkpoint: str) -> Streami
 
 
 def read_current_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The latest total of every (day, country): from the newest epoch that changed it, using
-    one complete attempt per epoch."""
-    written = spark.read.parquet(table)
-    attempts = written.groupBy("epoch", "attempt").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("declared_rows").alias("_declared")
-    )
-    chosen = (
-        attempts.where(F.col("_rows") == F.col("_declared"))
-        .groupBy("epoch")
-        .agg(F.min("attempt").alias("attempt"))
-    )
-    complete = written.join(chosen, ["epoch", "attempt"], "left_semi")
-    latest = complete.groupBy("date", "country").agg(
-        F.max_by(F.struct("total_quantity", "line_count"), "epoch").alias("_t")
-    )
-    return latest.select("date", "country", "_t.total_quantity", "_t.line_count")
+    """The current total of every (day, country)."""
+    return epochs.newest(spark, table).select(*TOTAL_COLUMNS)

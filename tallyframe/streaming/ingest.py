@@ -1,69 +1,76 @@
-"""Streaming ingestion of CSV and JSON day files into tables laid out like the batch ingestion.
+"""Streaming ingestion of CSV and JSON day files into tables like those of the batch ingestion.
 
-Each micro-batch takes whole new files, numbers their lines and applies the batch parser, so the
-rows, columns and validity rules equal those of the batch job. Valid and quarantined lines go to
-Spark's file sink, which records committed files per batch in the table's ``_spark_metadata``
-log: after a stop and restart from the same checkpoint, no line is lost and none is written
-twice. Read the tables with ``spark.read.parquet(path)``, which honours that log.
+The stream itself carries file names only. Each micro-batch hands its new files to the batch reader, which
+spreads large files over many tasks, numbers the lines and parses each once; one write then stores valid and
+invalid lines apart. After a stop and restart from the same checkpoint, no line is lost and none is written
+twice: see ``epochs``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.sources import flight_json, invoice_csv
+from tallyframe.sources.lines import read_numbered_lines
+from tallyframe.sources.outcomes import write_outcomes
+from tallyframe.streaming import epochs
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _whole_files(spark: SparkSession, pattern: str, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(pattern)
+def _start(
+    spark: SparkSession, pattern: str, table: str, checkpoint: str, files_per_batch: int, store: Callable[[DataFrame, str], None]
+) -> StreamingQuery:
+    # Only the path is selected, so the stream never opens a file.
+    arrived = (
+        spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).load(pattern).select("path")
     )
+    epochs.prepare(spark, table)
 
+    def take_in(batch: DataFrame, epoch: int) -> None:
+        files = [row.path for row in batch.collect()]  # files_per_batch names at most
+        if files:
+            epochs.publish(spark, table, epoch, lambda path: store(read_numbered_lines(spark, files), path))
 
-def _start(frame: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> StreamingQuery:
-    writer = frame.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.trigger(availableNow=True).start()
+    return arrived.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def start_invoice_csv_ingest(
-    spark: SparkSession, pattern: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int = 64
-) -> list[StreamingQuery]:
-    """Start the CSV ingestion streams over all files now matching ``pattern``; they stop when done.
-
-    Valid lines are appended to ``table`` partitioned by invoice day, invalid ones to
-    ``quarantine``. ``checkpoint`` keeps the progress of both streams.
-    """
-    parsed = invoice_csv.parse_whole_files(_whole_files(spark, pattern, files_per_batch))
-    # One task per day and batch writes that day's rows, instead of every task writing a file
-    # for every day it happens to hold.
-    valid = invoice_csv.valid_rows(parsed).withColumn("invoice_day", F.to_date("invoice_ts")).repartition("invoice_day")
-    return [
-        _start(valid, table, f"{checkpoint}/valid", ["invoice_day"]),
-        _start(invoice_csv.quarantined_rows(parsed), quarantine, f"{checkpoint}/quarantine"),
-    ]
+    spark: SparkSession, pattern: str, table: str, checkpoint: str, files_per_batch: int = 1000
+) -> StreamingQuery:
+    """Start taking in all CSV files now matching ``pattern``; the stream stops when it is done."""
+    return _start(
+        spark, pattern, table, checkpoint, files_per_batch,
+        lambda lines, path: invoice_csv.write_ingested(invoice_csv.parse_lines(lines), path),
+    )
 
 
 def start_flight_json_ingest(
-    spark: SparkSession, pattern: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int = 64
-) -> list[StreamingQuery]:
-    """Start the JSON ingestion streams over all files now matching ``pattern``; they stop when done."""
-    parsed = flight_json.parse_whole_files(_whole_files(spark, pattern, files_per_batch))
-    return [
-        _start(flight_json.valid_rows(parsed), table, f"{checkpoint}/valid"),
-        _start(flight_json.quarantined_rows(parsed), quarantine, f"{checkpoint}/quarantine"),
-    ]
-
-
-def run_to_end(queries: list[StreamingQuery]) -> None:
-    """Wait until every query has processed all files available at its start."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"stream {q.name or q.id} failed") from None
+    spark: SparkSession, pattern: str, table: str, checkpoint: str, files_per_batch: int = 1000
+) -> StreamingQuery:
+    """Start taking in all JSON files now matching ``pattern``; the stream stops when it is done."""
+    return _start(
+        spark, pattern, table, checkpoint, files_per_batch, lambda lines, path: write_outcomes(flight_json.parse_lines(lines), path)
+    )
+
+
+def read_invoice_lines(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
+    """Valid and quarantined lines that the CSV stream has taken in."""
+    rows = epochs.published(spark, table, invoice_csv.STORED_SCHEMA)
+    return invoice_csv.ingested_lines(rows), invoice_csv.ingested_quarantine(rows)
+
+
+def read_flight_routes(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
+    """Valid routes and quarantined lines that the JSON stream has taken in."""
+    rows = epochs.published(spark, table, flight_json.STORED_SCHEMA)
+    return flight_json.ingested_routes(rows), flight_json.ingested_quarantine(rows)
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until the stream has taken in all files available at its start."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream {query.name or query.id} failed") from None

@@ -144,3 +144,31 @@ def test_only_strict_json_is_an_object(spark):
     rows = spark.createDataFrame([(x,) for x in wrong + right], "line string")
     found = {r[0]: r[1] for r in rows.select("line", jsonf.is_json_object("line")).collect()}
     assert found == {x: False for x in wrong} | {x: True for x in right}
+
+
+def test_members_keep_number_text_and_repeated_names(spark):
+    lines = {
+        '{"count":1.50,"x":1,"x":2}': ("number", "1.50"),
+        '{"count":1e2}': ("number", "1e2"),
+        '{"count":6,"count":5}': ("number", "5"),
+        '{"count":"a\\"#","n":-0}': ("string", 'a"#'),
+        '{"count":""}': ("string", ""),
+        '{"count":null}': ("null", None),
+        '{"count":true}': ("boolean", "true"),
+        '{"count":{"a":[1,"#2"]}}': ("object", '{"a":[1,"#2"]}'),
+        '{"Count":5,"a":{"count":5}}': None,
+        '{"count":01}': None,
+        '{"count":5},{"count":6}': None,
+        '{"count":NaN}': None,
+        '{5:1,"count":5}': None,
+        "{'count':5}": None,
+        '{"count":5': None,
+        "null": None,
+        "": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in lines], "s string").select("s", jsonf.object_members("s").alias("m"))
+    got = {r[0]: r[1] and tuple(r[1])[1:] for r in rows.select("s", jsonf.member("m", "count")).collect()}
+    assert got == lines
+    long = '{"a":"' + 'x\\"' * 200_000 + '"}'
+    text = spark.createDataFrame([(long,)], "s string").select(jsonf.object_members("s").alias("m"))
+    assert text.select(F.length(jsonf.member("m", "a")["text"])).first()[0] == 400_000

@@ -8,11 +8,12 @@ import re
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.sources import flight_json, invoice_csv
 from tallyframe.sources.lines import read_numbered_lines
-from tallyframe.streaming import daily_totals, ingest
+from tallyframe.streaming import daily_totals, epochs, ingest
 
 HEADER = invoice_csv.HEADER
 
@@ -151,6 +152,8 @@ JSON_LINES = [
     "   ",
     '{"DEST_COUNTRY_NAME":"United States","ORIGIN_COUNTRY_NAME":"Romania","count":15}',
     '{"DEST_COUNTRY_NAME":"Chile","count":7} {"DEST_COUNTRY_NAME":"Peru","count":8}',
+    '{"DEST_COUNTRY_NAME":"Chile","count":7,"x":1,"x":2,"note":{"count":1.5}}',
+    '{"DEST_COUNTRY_NAME":"Chile","count":99999999999999999999}',
 ]
 
 
@@ -167,46 +170,78 @@ def test_json_lines_validity(spark, tmp_path):
         (6, None, "Switzerland", 4, 2015),
         (12, None, None, 7, 2015),
         (17, "United States", "Romania", 15, 2015),
+        (19, "Chile", None, 7, 2015),
     ]
-    assert sorted(r.line_no for r in quarantine.collect()) == [7, 8, 9, 10, 11, 13, 14, 18]
+    assert sorted(r.line_no for r in quarantine.collect()) == [7, 8, 9, 10, 11, 13, 14, 18, 20]
     assert valid.schema["count"].metadata == {"hello": "world"}
 
 
+def _bag(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_one_write_keeps_valid_and_invalid_lines_apart(spark, tmp_path, monkeypatch):
+    _write(tmp_path / "src", "feed1/2021-03-01.csv", CSV_LINES)
+    _write(tmp_path / "src", "feed1/2021-03-02.csv", [HEADER])
+    path = f"{tmp_path}/table"
+    persisted = []
+    monkeypatch.setattr("pyspark.sql.DataFrame.persist", lambda df, *a: persisted.append(df) or df)
+    lines = invoice_csv.ingest_invoice_csv(spark, f"{tmp_path}/src/*/*.csv", path)
+    valid, quarantine = invoice_csv.read_invoice_csv(spark, f"{tmp_path}/src/*/*.csv")
+    assert _bag(lines) == _bag(valid) and not persisted
+    assert _bag(invoice_csv.ingested_quarantine(spark.read.parquet(path))) == _bag(quarantine)
+    assert (tmp_path / "table" / "outcome=valid" / "invoice_day=2021-03-01").is_dir()
+    # Files without a data line make a table without rows.
+    assert invoice_csv.ingest_invoice_csv(spark, f"{tmp_path}/src/*/2021-03-02.csv", f"{tmp_path}/none").count() == 0
+
+
 def test_csv_stream_restarts_without_loss_or_repeats(spark, tmp_path):
     src, out = tmp_path / "src", tmp_path / "out"
     _write(src, "feed1/2021-03-01.csv", CSV_LINES)
+    args = (spark, f"{src}/*/*.csv", f"{out}/table", f"{out}/checkpoint")
 
     def run():
-        ingest.run_to_end(
-            ingest.start_invoice_csv_ingest(
-                spark, f"{src}/*/*.csv", f"{out}/lines", f"{out}/quarantine", f"{out}/checkpoint", files_per_batch=1
-            )
-        )
+        ingest.run_to_end(ingest.start_invoice_csv_ingest(*args, files_per_batch=1))
 
     run()
     _write(src, "feed1/2021-03-02.csv", CSV_LINES[:5])
-    _write(src, "feed2/2021-03-02.csv", CSV_LINES[:3])
+    _write(src, "feed 2+%/2021-03-02.csv", CSV_LINES[:3])
     run()
     run()
-    streamed = Counter(tuple(r) for r in invoice_csv.read_ingested(spark, f"{out}/lines").collect())
-    batch, _ = invoice_csv.read_invoice_csv(spark, f"{src}/*/*.csv")
-    assert streamed == Counter(tuple(r) for r in batch.collect())
+    streamed, quarantined = ingest.read_invoice_lines(spark, f"{out}/table")
+    batch, quarantine = invoice_csv.read_invoice_csv(spark, f"{src}/*/*.csv")
+    assert _bag(streamed) == _bag(batch) and _bag(quarantined) == _bag(quarantine)
+
+
+def test_json_stream_equals_the_batch_reader(spark, tmp_path):
+    src, out = tmp_path / "src", tmp_path / "out"
+    _write(src, "src00000001/2015-summary.json", JSON_LINES)
+    _write(src, "src00000001/2016-summary.json", JSON_LINES[:4])
+    ingest.run_to_end(ingest.start_flight_json_ingest(spark, f"{src}/*/*.json", f"{out}/table", f"{out}/checkpoint"))
+    for got, want in zip(ingest.read_flight_routes(spark, f"{out}/table"), flight_json.read_flight_json(spark, f"{src}/*/*.json")):
+        assert _bag(got) == _bag(want) and got.count()
+
 
+def test_epochs_count_once_and_only_when_complete(spark, tmp_path):
+    table = str(tmp_path / "table")
+    epochs.prepare(spark, table)
+    epochs.prepare(spark, table)
 
-def test_daily_totals_reader_ignores_replays_and_partial_writes(spark, tmp_path):
-    table = str(tmp_path / "totals")
-    cols = "date date, country string, total_quantity long, line_count long, declared_rows long"
-    d1 = dt.date(2021, 3, 1)
+    def write(value):
+        return lambda path: spark.createDataFrame([(value,)], "v int").write.parquet(path)
 
-    def write(rows, epoch, attempt):
-        spark.createDataFrame(rows, cols).write.parquet(f"{table}/epoch={epoch}/attempt={attempt}")
+    def cut_short(path):
+        write(9)(path)
+        raise OSError("made up: the disk is full")
 
-    write([(d1, "A", 5, 1, 2), (None, "A", 1, 1, 2)], 0, "a")
-    write([(d1, "A", 9, 2, 1)], 1, "a")
-    write([(d1, "A", 9, 2, 1)], 1, "b")
-    write([(d1, "A", 99, 9, 2)], 2, "a")
-    got = {tuple(r) for r in daily_totals.read_current_totals(spark, table).collect()}
-    assert got == {(d1, "A", 9, 2), (None, "A", 1, 1)}
+    epochs.publish(spark, table, 0, write(1))
+    epochs.publish(spark, table, 0, write(2))
+    with pytest.raises(OSError):
+        epochs.publish(spark, table, 1, cut_short)
+    assert {r.v for r in epochs.published(spark, table, "v int").collect()} == {1}
+    epochs.publish(spark, table, 1, write(3))
+    assert {r.v for r in epochs.published(spark, table, "v int").collect()} == {1, 3}
+    assert [r.v for r in epochs.newest(spark, table).collect()] == [3]
 
 
 def test_daily_totals_stream_counts_late_lines_once(spark, tmp_path):
@@ -233,25 +268,24 @@ def test_daily_totals_stream_counts_late_lines_once(spark, tmp_path):
     want = Counter(tuple(r) for r in daily_totals.daily_totals(spark.createDataFrame(everything, schema)).collect())
     assert got == want
     assert (dt.date(2021, 3, 1), "Spain", 8, 4) in got
+    newest = max((tmp_path / "out" / "totals" / "rows").iterdir(), key=lambda path: int(path.name[6:]))
+    assert Counter(tuple(r) for r in spark.read.parquet(str(newest)).drop("attempt").collect()) == want
 
 
 def test_csv_stream_stopped_midway_resumes_exactly_once(spark, tmp_path):
     src, out = tmp_path / "src", tmp_path / "out"
     for day in range(1, 7):
         _write(src, f"feed1/2021-03-0{day}.csv", CSV_LINES[: 4 + day])
-    args = (spark, f"{src}/*/*.csv", f"{out}/lines", f"{out}/quarantine", f"{out}/checkpoint")
-    queries = ingest.start_invoice_csv_ingest(*args, files_per_batch=1)
+    args = (spark, f"{src}/*/*.csv", f"{out}/table", f"{out}/checkpoint")
+    query = ingest.start_invoice_csv_ingest(*args, files_per_batch=1)
     deadline = time.time() + 120
-    while time.time() < deadline and all(len(q.recentProgress) < 2 for q in queries) and all(q.isActive for q in queries):
+    while time.time() < deadline and len(query.recentProgress) < 2 and query.isActive:
         time.sleep(0.2)
-    for q in queries:
-        q.stop()
+    query.stop()
     ingest.run_to_end(ingest.start_invoice_csv_ingest(*args, files_per_batch=2))
-    streamed = Counter(tuple(r) for r in invoice_csv.read_ingested(spark, f"{out}/lines").collect())
+    streamed, quarantined = ingest.read_invoice_lines(spark, f"{out}/table")
     batch, quarantine = invoice_csv.read_invoice_csv(spark, f"{src}/*/*.csv")
-    assert streamed == Counter(tuple(r) for r in batch.collect())
-    streamed_q = Counter(tuple(r) for r in spark.read.parquet(f"{out}/quarantine").collect())
-    assert streamed_q == Counter(tuple(r) for r in quarantine.collect())
+    assert _bag(streamed) == _bag(batch) and _bag(quarantined) == _bag(quarantine)
 
 
 def test_line_numbers_without_broadcast(spark, tmp_path, monkeypatch):
