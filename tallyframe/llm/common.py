@@ -39,6 +39,17 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
+def join_common(rows: DataFrame, lookup: DataFrame, key: str, copies: str, often: int = 1000) -> DataFrame:
+    """Join stored ``rows`` with a stored table of unique keys that knows how many rows hold each key.
+
+    Rows of a key held by ``often`` rows or more are joined where they are, so however common a key is, they
+    never meet in one task. At most one key in ``often`` rows is that common.
+    """
+    common = broadcast_if_small(lookup.where(F.col(copies) >= often))
+    others = rows.join(common, key, "left_anti").join(lookup.where(F.col(copies) < often), key)
+    return rows.join(common, key).unionByName(others)
+
+
 def numbered(documents: DataFrame) -> DataFrame:
     """Store ``documents`` as (row, document): a unique number and the whole row as one struct.
 

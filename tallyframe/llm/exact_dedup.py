@@ -9,11 +9,12 @@ before, and these are appended.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import numbered, stored, text_of, without_rows
+from tallyframe.llm.common import join_common, numbered, stored, text_of, without_rows
 from tallyframe.session import fresh_subdir
 from tallyframe.sources.tables import read_table
 
@@ -27,32 +28,44 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.translate(text, IGNORED, ""), 256))
 
 
-def open_index(spark: SparkSession, path: str, buckets: int) -> str:
-    """Attach the digest index stored at ``path`` to the session's catalog, creating an empty one if
-    there is none, and return its table name. ``buckets`` must stay the same over its life; choose
-    it so that one bucket's digests (about 50 bytes each) fit an executor's sort memory."""
+def open_index(spark: SparkSession, path: str, buckets: int | None = None) -> str:
+    """Attach the digest index stored at ``path`` to the session's catalog and return its table name.
+
+    An index that doesn't exist yet is created, with ``buckets`` buckets (default: the session's number of
+    shuffle partitions). The number is kept beside the index and holds for its whole life, whatever later
+    sessions ask for; choose it so that one bucket's digests (about 50 bytes each) fit an executor's sort memory.
+    """
+    wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Written only if there is none yet.
+    spark.range(1).select(F.lit(wanted).alias("buckets")).coalesce(1).write.mode("ignore").parquet(f"{path}/_layout")
+    kept = bucket_number(spark, path)
     name = "digest_index_" + hashlib.md5(path.encode()).hexdigest()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id STRING, batch STRING) USING parquet "
-        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS "
-        f"LOCATION '{path.replace(chr(39), chr(92) + chr(39))}'"
+        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {kept} BUCKETS "
+        f"LOCATION '{path.replace(chr(39), chr(92) + chr(39))}/digests'"
     )
     return name
 
 
-def deduplicate(
-    rows: DataFrame, index: str, buckets: int, row_column: str = "row", id_column: str = "doc_id"
-) -> DataFrame:
+def bucket_number(spark: SparkSession, path: str) -> int:
+    """The number of buckets of the index stored at ``path``."""
+    return spark.read.schema("buckets int").parquet(f"{path}/_layout").first().buckets
+
+
+def deduplicate(rows: DataFrame, index: str, batch: str, row_column: str = "row", id_column: str = "doc_id") -> DataFrame:
     """Compare a batch with the index and within itself, and add its new texts to the index.
 
     ``rows`` is a stored table with a unique row number, the document id, ``chars`` (code points)
     and ``digest``. Of equal texts the one with the most code points stays, then that of the
-    smallest id (null last), then the first row. A text that the index knows from an earlier batch
+    smallest id (null last), then the first row. A text that the index knows from another batch
     stays in no row. Returns one row per input row: row, doc_id, digest, keep_id (as text; from the
     index for known texts), group_size (copies in this batch) and kept.
+
+    ``batch`` names the batch. If what was kept of it got lost before it was written, give the same rows
+    under the same name again: texts that the index has from this very batch count as new.
     """
     spark = rows.sparkSession
-    batch = fresh_subdir(spark, "batch").rpartition("-")[2]
     row, key = F.col(row_column), F.col(id_column)
     groups = stored(
         rows.groupBy("digest").agg(
@@ -61,19 +74,20 @@ def deduplicate(
         ),
         "groups",
     )
-    known = spark.table(index)
-    new = groups.hint("merge").join(known.select("digest"), "digest", "left_anti")
-    new.select("digest", F.col("first.id").cast("string").alias("keep_id"), F.lit(batch).alias("batch")).repartition(
-        buckets, "digest"
-    ).write.insertInto(index)
+    buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first().data_type)
+    new = groups.hint("merge").join(spark.table(index).select("digest"), "digest", "left_anti")
+    new.select(
+        "digest", F.col("first.id").cast("string").alias("keep_id"), F.lit(batch).alias("batch")
+    ).repartition(buckets, "digest").write.insertInto(index)
     spark.catalog.refreshTable(index)
+    own = F.col("batch") == batch
     settled = groups.hint("merge").join(spark.table(index), "digest").select(
         "digest",
-        "keep_id",
+        F.when(own, F.col("first.id").cast("string")).otherwise(F.col("keep_id")).alias("keep_id"),
         "group_size",
-        F.when(F.col("batch") == batch, F.col("first.row")).alias("keep_row"),
+        F.when(own, F.col("first.row")).alias("keep_row"),
     )
-    return rows.join(settled, "digest").select(
+    return join_common(rows, stored(settled, "settled"), "digest", "group_size").select(
         row.alias("row"),
         key.alias("doc_id"),
         "digest",
@@ -83,17 +97,18 @@ def deduplicate(
     )
 
 
-def _buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def unique_documents(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", index_path: str | None = None
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    index_path: str | None = None,
+    batch: str | None = None,
 ) -> DataFrame:
     """The rows of ``documents`` whose text is new, one row for each group of equal texts.
 
     All columns are kept as they are. Null texts count as empty, and empty texts as equal; rows
-    repeated in full leave one. Without ``index_path`` the batch is compared with itself only.
+    repeated in full leave one. Without ``index_path`` the batch is compared with itself only. Name the
+    ``batch`` to be able to try again if the rows returned get lost: see ``deduplicate``.
     """
     spark = documents.sparkSession
     rows = numbered(documents)
@@ -104,9 +119,8 @@ def unique_documents(
         ),
         "digests",
     )
-    buckets = _buckets(spark)
-    index = open_index(spark, index_path or fresh_subdir(spark, "digest-index"), buckets)
-    dropped = stored(deduplicate(digests, index, buckets).where(~F.col("kept")).select("row"), "dropped")
+    index = open_index(spark, index_path or fresh_subdir(spark, "digest-index"))
+    dropped = stored(deduplicate(digests, index, batch or uuid.uuid4().hex).where(~F.col("kept")).select("row"), "dropped")
     return without_rows(rows, dropped)
 
 
@@ -122,9 +136,8 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
         ),
         "digests",
     )
-    buckets = _buckets(spark)
-    index = open_index(spark, fresh_subdir(spark, "digest-index"), buckets)
-    return deduplicate(digests, index, buckets).select(
+    index = open_index(spark, fresh_subdir(spark, "digest-index"))
+    return deduplicate(digests, index, "all").select(
         "doc_id",
         F.col("keep_id").cast("long").alias("keep_id"),
         "group_size",

@@ -7,12 +7,12 @@ centroid of largest cosine. A text further from it than that cluster's own docum
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ from tallyframe.sources.tables import read_table
 # N-grams of one to three letters are counted in so many hashed slots.
 SLOTS = 8192
 UNKNOWN = "und"
-NO_LETTERS = re.compile(r"[\W\d_]+")
+# Combining marks, such as the vowel signs of Hindi, belong to the word of the letter before them.
+NO_LETTERS, LETTER = regex.compile(r"[^\p{L}\p{M}]+"), regex.compile(r"\p{L}")
 # Multipliers that spread n-grams over the slots: any large odd numbers.
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -33,7 +34,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     Case doesn't count, and whatever stands between letters counts as one blank.
     """
     letters = NO_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not LETTER.search(letters):
         return None
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     counts = np.zeros(SLOTS, np.int64)

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tallyframe.llm import conversations, decontamination, exact_dedup, language, likelihood, packing, quality
 from tallyframe.llm import similar_documents, tokens, warc
-from tallyframe.llm.common import fold_of
+from tallyframe.llm.common import fold_of, join_common
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.encoding import TextEncoder, read_tokenizer
 from tallyframe.session import fresh_subdir
@@ -352,3 +352,34 @@ def test_quality_without_two_kinds_of_labels(spark, documents, empty):
 def test_folds_do_not_depend_on_the_type_of_the_key(spark):
     row = spark.range(1).select(fold_of(F.lit(12), 7).alias("a"), fold_of(F.lit("12"), 7).alias("b")).first()
     assert row["a"] == row["b"]
+
+
+def test_index_survives_other_settings_and_lost_batches(spark):
+    texts = spark.range(1000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    path, name = fresh_subdir(spark, "index"), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "8")
+        assert exact_dedup.unique_documents(texts.where("doc_id < 600"), index_path=path, batch="one").count() == 600
+        # The rows of the first batch got lost, so it is given again, in a session with another setting.
+        spark.conf.set(name, "4")
+        assert exact_dedup.unique_documents(texts.where("doc_id < 600"), index_path=path, batch="one").count() == 600
+        assert exact_dedup.unique_documents(texts, index_path=path, batch="two").count() == 400
+        assert exact_dedup.unique_documents(texts, index_path=path, batch="three").count() == 0
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_common_keys_spread_over_tasks(spark):
+    rows = spark.range(0, 6000, 1, 6).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
+    lookup = rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.max("id").alias("last"))
+    got = join_common(rows, lookup, "key", "copies")
+    assert got.count() == 6000 and got.where("key = -1").select(F.spark_partition_id()).distinct().count() > 1
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in rows.join(lookup, "key").collect()}
+
+
+def test_only_letters_make_a_language():
+    for text in (None, "", "12 ½ ² ① Ⅷ _", "\u0301"):
+        assert language.ngram_counts(text) is None
+    # The vowel signs stay within the word, so the word has one stretch of n-grams.
+    assert language.ngram_counts("हिन्दी").sum() == 8 + 7 + 6
