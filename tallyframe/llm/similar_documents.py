@@ -17,7 +17,6 @@ No step forms all pairs of a group, and none loses a pair.
 from __future__ import annotations
 
 import math
-from array import array
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
@@ -29,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import broadcast_if_small, stored, text_of
+from tallyframe.llm.common import broadcast_if_small, join_common, stored, text_of
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.shingles import WORDS, Shingler, mixed
 from tallyframe.sources.tables import read_table
@@ -54,35 +53,59 @@ class SetIndex:
     The search is a T-occurrence search: leaders in at least T of the set's lists. The longest lists
     are put aside; the short ones are merged, and what occurs in enough of them is looked up in the
     long ones by binary search. A heap merges lists of few entries, a sort those of many.
+
+    Only elements that several sets hold have a list. All lists lie in one array, with room for each set
+    that holds the element.
     """
 
-    def __init__(self, percent: int) -> None:
+    def __init__(self, percent: int, elements: np.ndarray, edges: np.ndarray) -> None:
+        """Take the sets, each sorted and not empty: the k-th is ``elements[edges[k] : edges[k + 1]]``."""
         self._percent = percent
         self._limit = 1 - percent / 100
-        self._lists: dict[int, array] = defaultdict(lambda: array("q"))
-        self._sets: list[np.ndarray] = []
-        self._sizes = array("q")
+        self._elements, self._edges = elements, edges
+        ordered = np.sort(elements)
+        self._shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        first = np.searchsorted(ordered, self._shared)
+        room = np.searchsorted(ordered, self._shared, "right") - first
+        del ordered, first
+        self._starts = np.cumsum(room) - room
+        self._ends = self._starts.copy()
+        self._entries = np.empty(int(room.sum()), np.int32)
         self._followers: dict[int, list[tuple[float, int]]] = defaultdict(list)
-        self._parent: list[int] = []
+        self._parent = list(range(len(edges) - 1))
+        # Lists name sets by when they were added, so each list is sorted; this gives back their numbers.
+        self._added: list[int] = []
 
     def root(self, k: int) -> int:
-        """The component of the k-th set added: the number of one of its sets."""
+        """The component of the k-th set: the number of one of its sets."""
         while self._parent[k] != k:
             self._parent[k] = k = self._parent[self._parent[k]]
         return k
 
-    def _occurrences(self, lists: list[array], least: int) -> tuple[np.ndarray, np.ndarray]:
+    def _listed(self, k: int) -> np.ndarray:
+        """The numbers of the k-th set's elements that have a list."""
+        own = self._elements[self._edges[k] : self._edges[k + 1]]
+        if not len(self._shared):
+            return np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self._shared, own), len(self._shared) - 1)
+        return at[self._shared[at] == own]
+
+    def _occurrences(self, lists: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
         """The leaders that occur in at least ``least`` of the lists, and in how many they do."""
-        if len(lists) < least:
+        sizes = self._ends[lists] - self._starts[lists]
+        if int((sizes > 0).sum()) < least:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        lists.sort(key=len)
-        aside = min(least - 1, int(least / (0.01 * math.log2(1 + len(lists[-1])) + 1)))
+        order = np.argsort(sizes, kind="stable")
+        order = order[sizes[order] > 0]
+        lists, sizes = lists[order], sizes[order]
+        aside = min(least - 1, int(least / (0.01 * math.log2(1 + int(sizes[-1])) + 1)))
         short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
-        entries = sum(map(len, short))
+        spans = [self._entries[a:b] for a, b in zip(self._starts[short].tolist(), self._ends[short].tolist())]
+        entries = int(sizes[: len(short)].sum())
         if entries <= 1000:
-            merged = np.fromiter(merge(*short), np.int64, entries)
+            merged = np.fromiter(merge(*(span.tolist() for span in spans)), np.int64, entries)
         else:
-            merged = np.sort(np.concatenate([np.frombuffer(x, np.int64) for x in short]), kind="stable")
+            merged = np.sort(np.concatenate(spans), kind="stable")
         first = np.flatnonzero(np.append(True, merged[1:] != merged[:-1]))
         leaders, counts = merged[first], np.diff(np.append(first, entries))
         for left in range(aside, 0, -1):
@@ -91,27 +114,24 @@ class SetIndex:
                 leaders, counts = leaders[possible], counts[possible]
             if not len(leaders):
                 break
-            among = np.frombuffer(long[left - 1], np.int64)
+            among = self._entries[self._starts[long[left - 1]] : self._ends[long[left - 1]]]
             at = np.minimum(np.searchsorted(among, leaders), len(among) - 1)
             counts = counts + (among[at] == leaders)
         enough = counts >= least
-        return leaders[enough], counts[enough]
+        return np.array([self._added[k] for k in leaders[enough].tolist()], np.int64), counts[enough]
 
     def _linked(self, shared, a, b):
         return 100 * shared >= self._percent * (a + b - shared)
 
-    def add(self, hashes: np.ndarray) -> None:
-        """Add a set (sorted, not empty) and join it with the earlier sets that it is similar to."""
-        new, size = len(self._sets), len(hashes)
-        self._sets.append(hashes)
-        self._parent.append(new)
-        elements = hashes.tolist()
-        lists = [entries for x in elements if (entries := self._lists.get(x))]
+    def add(self, new: int) -> None:
+        """Join a set with those added before that it is similar to."""
+        size = int(self._edges[new + 1] - self._edges[new])
+        lists = self._listed(new)
         near = max(0.0, 1 - 2 * self._limit)
         leaders, shared = self._occurrences(lists, max(1, math.ceil(near * size - 1e-9)))
         follows = False
         if len(leaders):
-            sizes = np.array([self._sizes[k] for k in leaders.tolist()])
+            sizes = self._edges[leaders + 1] - self._edges[leaders]
             distances = 1 - shared / (size + sizes - shared)
             linked = self._linked(shared, size, sizes)
             for leader in leaders[linked].tolist():
@@ -119,23 +139,22 @@ class SetIndex:
             around = ~linked & (distances <= 2 * self._limit + 1e-9)
             for leader, distance in zip(leaders[around].tolist(), distances[around].tolist()):
                 if leader in self._followers and self.root(new) != self.root(leader):
-                    self._join_followers(new, leader, distance)
+                    self._join_followers(new, lists, leader, distance)
             if follows := bool(linked.any()):
                 closest = int(np.argmin(distances))
                 self._followers[int(leaders[closest])].append((float(distances[closest]), new))
-        self._sizes.append(size)
         if not follows:
-            for x in elements:
-                self._lists[x].append(new)
+            self._entries[self._ends[lists]] = len(self._added)
+            self._ends[lists] += 1
+            self._added.append(new)
 
-    def _join_followers(self, new: int, leader: int, distance: float) -> None:
+    def _join_followers(self, new: int, lists: np.ndarray, leader: int, distance: float) -> None:
         """Link a set with a follower of a leader at ``distance``, if it is similar to one."""
-        hashes = self._sets[new]
+        size = int(self._edges[new + 1] - self._edges[new])
         for out, follower in self._followers[leader]:
             if out >= distance - self._limit - 1e-9:
-                theirs = self._sets[follower]
-                shared = len(np.intersect1d(hashes, theirs, assume_unique=True))
-                if self._linked(shared, len(hashes), len(theirs)):
+                shared = len(np.intersect1d(lists, self._listed(follower), assume_unique=True))
+                if self._linked(shared, size, int(self._edges[follower + 1] - self._edges[follower])):
                     self._parent[self.root(new)] = self.root(follower)
                     return
 
@@ -290,16 +309,16 @@ def similar_groups(
     together = signed.select(F.col("set_id").alias("a"), least.alias("b")).where("a != b").distinct()
     groups = connected_components(together).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
 
-    classes = stored(sets.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n").alias("n")), "classes")
+    classes = stored(sets.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.count(F.lit(1)).alias("copies")), "classes")
     candidates = stored(classes.join(groups, "set_id"), "candidates")
     links = connected_components(_exact_links(texts, candidates, words, percent))
     component = links.join(classes, links["node"] == classes["set_id"])
     smallest = component.groupBy("component").agg(F.min("id").alias("smallest"))
     linked = component.join(smallest, "component").select(F.col("node").alias("set_id"), "smallest")
-    settled = classes.join(linked, "set_id", "left").select("set_id", F.coalesce("smallest", "id").alias("component_id"))
+    settled = classes.join(linked, "set_id", "left").select("set_id", "copies", F.coalesce("smallest", "id").alias("component_id"))
     columns = [F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id"]
     alone = sets.where("n = 0").withColumn("component_id", F.col("id"))
-    return sets.where("n > 0").join(settled, "set_id").select(*columns).union(alone.select(*columns))
+    return join_common(sets.where("n > 0"), stored(settled, "settled"), "set_id", "copies").select(*columns).union(alone.select(*columns))
 
 
 def _exact_links(texts: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
@@ -336,13 +355,19 @@ def _exact_links(texts: DataFrame, candidates: DataFrame, words: int, percent: i
     keyed = dealt.select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "hashes")
 
     def search(table: pa.Table) -> pa.Table:
-        rows = dict(zip(table["set_id"].to_pylist(), table["hashes"].to_pylist()))
-        ids = sorted(rows, key=lambda x: (len(rows[x]), x))
-        index = SetIndex(percent)
-        for own in ids:
-            index.add(np.frombuffer(rows[own], np.uint64))
-        roots = [ids[index.root(k)] for k in range(len(ids))]
-        return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array(roots, pa.int64())})
+        # One row per set; the hashes stay in the table's own memory.
+        ids = table["set_id"].to_numpy()
+        _, rows = np.unique(ids, return_index=True)
+        if len(rows) < len(ids):
+            table, ids = table.take(rows), ids[rows]
+        hashes = table["hashes"].combine_chunks()
+        hashes = hashes.chunk(0) if isinstance(hashes, pa.ChunkedArray) else hashes
+        edges = np.frombuffer(hashes.buffers()[1], np.int32)[hashes.offset : hashes.offset + len(hashes) + 1].astype(np.int64) // 8
+        index = SetIndex(percent, np.frombuffer(hashes.buffers()[2], np.uint64)[edges[0] : edges[-1]], edges - edges[0])
+        for k in np.lexsort((ids, np.diff(edges))).tolist():
+            index.add(k)
+        roots = np.array([index.root(k) for k in range(len(ids))], np.int64)
+        return pa.table({"a": pa.array(ids), "b": pa.array(ids[roots])})
 
     return keyed.groupBy("group", "i", "j").applyInArrow(search, "a long, b long")
 
