@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import struct
 import sys
 import types
@@ -17,10 +18,10 @@ from tokenizers import Tokenizer
 SPLIT_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-# Marks that often end a word and are a part of their own.
-MARKS = frozenset(".,;:!?")
-# Chunks whose ids one encoder remembers at most (about 150 MB); then it starts afresh.
-REMEMBERED_CHUNKS = 600_000
+# Marks that are neither letters nor digits; a row of them behind a word is a part of its own.
+MARKS = string.punctuation
+# Chunks, and parts of chunks, whose ids one encoder remembers at most (about 150 MB); then it starts afresh.
+REMEMBERED_CHUNKS, REMEMBERED_PARTS = 400_000, 200_000
 
 
 def read_tokenizer(path: str | None, name: str) -> str:
@@ -37,19 +38,18 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
-class _Chunks(dict):
-    """Ids of chunks seen so far; a new chunk is encoded when it is first looked up."""
+class _Remembered(dict):
+    """Ids by text; those of a new text are worked out when it is first looked up."""
 
-    def __init__(self, encode) -> None:
+    def __init__(self, encode, most: int) -> None:
         super().__init__()
-        self._encode = encode
+        self._encode, self._most = encode, most
 
-    def __missing__(self, chunk: str) -> bytes:
-        if not chunk or chunk[0].isspace():
-            raise KeyError(chunk)  # part of a longer run of white space
-        if len(self) >= REMEMBERED_CHUNKS:
+    def __missing__(self, text: str) -> bytes:
+        ids = self._encode(text)
+        if len(self) >= self._most:
             self.clear()
-        self[chunk] = ids = self._encode(" " + chunk)
+        self[text] = ids
         return ids
 
 
@@ -76,25 +76,30 @@ class TextEncoder:
         )
         self._model = self._tokenizer.model
         self._letters = byte_letters()
-        self._chunks = _Chunks(self._encode_chunk)
+        self._chunks = _Remembered(self._encode_word, REMEMBERED_CHUNKS)
+        self._parts = _Remembered(self._encode_part, REMEMBERED_PARTS)
 
-    def _ids(self, letters: str) -> bytes:
+    def _encode_part(self, part: str) -> bytes:
+        """The ids of one match of the split pattern."""
+        letters = part.encode("utf-8").decode("latin-1").translate(self._letters)
         ids = [token.id for token in self._model.tokenize(letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _encode_chunk(self, chunk: str) -> bytes:
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of a blank and the text behind it, up to the next blank."""
+        if not word or word[0].isspace():
+            raise KeyError(word)  # part of a longer run of white space
+        # Most chunks are a word, or one with marks behind it; these need no pattern.
+        core = word.rstrip(MARKS)
+        if not core.isalpha():
+            return self._encode_stretch(" " + word)
+        if len(core) == len(word):
+            return self._encode_part(" " + word)
+        return self._chunks[core] + self._parts[word[len(core) :]]
+
+    def _encode_stretch(self, text: str) -> bytes:
         """The ids of a stretch of text that nothing merges into from outside."""
-        word = chunk[1:]
-        if chunk[:1] == " ":
-            # Most chunks are a word, or one and a mark behind it; these need no pattern.
-            if word.isalpha() and word.isascii():
-                return self._ids(self._letters[0x20] + word)
-            if word[-1:] in MARKS and word[:-1].isalpha():
-                return self._chunks[word[:-1]] + self._ids(word[-1])
-        parts = SPLIT_PATTERN.findall(chunk)
-        return b"".join(
-            self._ids(part.encode("utf-8").decode("latin-1").translate(self._letters)) for part in parts
-        )
+        return b"".join(map(self._parts.__getitem__, SPLIT_PATTERN.findall(text)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; null and empty texts have none."""
@@ -105,10 +110,10 @@ class TextEncoder:
             return np.array(ids, dtype="<u4").tobytes()
         first, *rest = text.split(" ")
         try:
-            return self._encode_chunk(first) + b"".join(map(self._chunks.__getitem__, rest))
+            return self._encode_stretch(first) + b"".join(map(self._chunks.__getitem__, rest))
         except KeyError:  # a run of white space holds a blank, so it must not be cut everywhere
             first, *rest = re.split(r" (?=\S)", text)
-        return self._encode_chunk(first) + b"".join(map(self._chunks.__getitem__, rest))
+        return self._encode_stretch(first) + b"".join(map(self._chunks.__getitem__, rest))
 
 
 def worker_encoder(definition: str) -> TextEncoder:

@@ -121,10 +121,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids):
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
     """Unsigned crc32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: zlib.crc32(np.asarray(x).astype("<u4").tobytes()))
+    raw = memoryview(np.asarray(ids.values).astype("<i4", copy=False)).cast("B")
+    ends = (np.asarray(ids.offsets) * 4).tolist()
+    return pa.array([zlib.crc32(raw[first:after]) for first, after in zip(ends, ends[1:])], pa.int64())
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
