@@ -37,14 +37,18 @@ WORD = ["digest", "variant"]
 
 def count_words(documents: DataFrame, digest_bits: int = 64) -> DataFrame:
     """Words of (lang, source, text) rows as each task has seen them: lang, source, digest, term, count and
-    documents. Every lang and source also has a row without a word."""
+    documents. ``first`` marks one of a word's rows, enough for a list of words. Every lang and source also has
+    a row without a word."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used: dict[tuple[str, str], Counter] = defaultdict(Counter)
         held: dict[tuple[str, str], Counter] = defaultdict(Counter)
 
         def written() -> Iterator[pa.RecordBatch]:
+            seen: set[bytes] = set()
             for (lang, source), counts in used.items():
+                new = counts.keys() - seen
+                seen |= new
                 terms = list(counts)
                 digests = [(xxhash.xxh3_64_intdigest(t) >> (64 - digest_bits)) - (1 << (digest_bits - 1)) for t in terms]
                 n = len(terms) + 1
@@ -56,8 +60,9 @@ def count_words(documents: DataFrame, digest_bits: int = 64) -> DataFrame:
                         pa.array([*terms, None], pa.binary()).cast(pa.string()),
                         pa.array([*counts.values(), 0], pa.int64()),
                         pa.array([*map(held[lang, source].__getitem__, terms), 0], pa.int64()),
+                        pa.array([*map(new.__contains__, terms), False], pa.bool_()),
                     ],
-                    names=["lang", "source", "digest", "term", "count", "documents"],
+                    names=["lang", "source", "digest", "term", "count", "documents", "first"],
                 )
             used.clear()
             held.clear()
@@ -73,7 +78,7 @@ def count_words(documents: DataFrame, digest_bits: int = 64) -> DataFrame:
         yield from written()
 
     return documents.select("lang", "source", F.col("text").cast("binary")).mapInArrow(
-        count, "lang string, source string, digest long, term string, count long, documents long"
+        count, "lang string, source string, digest long, term string, count long, documents long, first boolean"
     )
 
 
@@ -169,7 +174,7 @@ def audit_sources(documents: DataFrame, least_documents: int = 3, top_terms: int
     totals = stored(found.groupBy("lang", "source", "digest").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")), "totals")
     enough = F.sum("documents") >= least_documents
     often = totals.groupBy("lang", "digest").agg(enough.alias("kept")).where("kept").select("digest").distinct()
-    names = stored(found.join(often, "digest", "left_semi").groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("most")), "names")
+    names = stored(found.where("first").join(often, "digest", "left_semi").groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("most")), "names")
     totals, names = split_collisions(found, totals, names)
     kept = stored(
         totals.groupBy("lang", *WORD).agg(F.sum("count").alias("lang_count"), enough.alias("kept")).where("kept").drop("kept"), "kept"
