@@ -14,7 +14,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later steps then read the same rows however often they run, also after executors are lost.
     """
     path = fresh_subdir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
