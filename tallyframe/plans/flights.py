@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import json as jsonf
 from tallyframe.operators import layout, relational, sampling
+from tallyframe.session import fresh_subdir
 from tallyframe.sources.tables import flight_summary, read_table
 
 # Seed of the seeded sample and split.
@@ -240,3 +241,45 @@ SELECT origin_country_name, dest_country_name, CAST(sum("count") AS BIGINT) AS t
 FROM (SELECT DISTINCT * FROM flight_summary)
 GROUP BY origin_country_name, dest_country_name
 """
+
+
+# Headings of the yearly report as people read it, in column order.
+REPORT_HEADINGS = ("Destination Country", "Origin Country", "Year", "Flights", "Flights Year Before", "Change")
+
+
+def yearly_flights(summaries: DataFrame) -> DataFrame:
+    """Flights of every route per year, with those of the year before and the change.
+
+    Case and outer blanks of country names don't count, nor do rows delivered twice.
+    """
+    rows = summaries.where(F.col("count").isNotNull()).select(
+        F.upper(F.trim("dest_country_name")).alias("destination"), F.upper(F.trim("origin_country_name")).alias("origin"), "count", "file_name"
+    )
+    year = F.regexp_extract("file_name", r"([0-9]{4})-summary\.json$", 1).try_cast("int")
+    totals = rows.distinct().groupBy("destination", "origin", year.alias("year")).agg(F.sum("count").alias("flights"))
+    # One row per year is left of each route.
+    earlier = Window.partitionBy("destination", "origin").orderBy("year")
+    previous = F.when(F.lag("year").over(earlier) == F.col("year") - 1, F.lag("flights").over(earlier))
+    return totals.withColumn("previous_flights", previous).withColumn("change", F.col("flights") - F.col("previous_flights"))
+
+
+def export_report(report: DataFrame, path: str) -> None:
+    """Write the yearly report as CSV files under readable headings to a new folder."""
+    report.toDF(*REPORT_HEADINGS).write.option("header", True).csv(path)
+
+
+def flight_yearly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly report, which is also exported as CSV to the shared folder."""
+    report = yearly_flights(flight_summary(spark, folder))
+    export_report(report, fresh_subdir(spark, "flight-report"))
+    return report
+
+
+FLIGHT_YEARLY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT upper(trim(dest_country_name, ' ')) AS destination, upper(trim(origin_country_name, ' ')) AS origin, "count", file_name
+           FROM flight_summary WHERE "count" IS NOT NULL),
+t AS (SELECT destination, origin, TRY_CAST(regexp_extract(file_name, '([0-9]{4})-summary\\.json$', 1) AS INTEGER) AS year,
+             CAST(sum("count") AS BIGINT) AS flights FROM r GROUP BY ALL)
+SELECT t.*, b.flights AS previous_flights, t.flights - b.flights AS change
+FROM t LEFT JOIN t b ON b.destination IS NOT DISTINCT FROM t.destination AND b.origin IS NOT DISTINCT FROM t.origin AND b.year = t.year - 1
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import dates, nested
-from tallyframe.operators import aggregates
+from tallyframe.operators import aggregates, layout
 from tallyframe.plans._duck import INVOICE_DAY
+from tallyframe.session import written_once
 from tallyframe.sources.tables import invoice_lines
 
 # Countries of the pivot, matched exactly, each with its output column name.
@@ -207,3 +208,64 @@ SELECT lower(trim(country, ' ')) AS country_key, country, count(*) AS line_count
        count(*) OVER (PARTITION BY lower(trim(country, ' '))) AS variant_count
 FROM invoice_lines GROUP BY country
 """
+
+
+def invoice_cached_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Line statistics per country and per day, both from one projection of the lines that is read once."""
+    figures = [
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("quantity").alias("total_quantity"),
+        F.avg("quantity").alias("avg_quantity"),
+        F.min("quantity").alias("min_quantity"),
+        F.max("quantity").alias("max_quantity"),
+    ]
+    names = ["summary", "country", "date", "line_count", "total_quantity", "avg_quantity", "min_quantity", "max_quantity"]
+    with layout.materialised(_dated(spark, folder)) as lines:
+        by_country = lines.groupBy("country").agg(*figures).select(F.lit("country").alias("summary"), F.lit(None).cast("date").alias("date"), "*")
+        by_day = lines.groupBy("date").agg(*figures).select(F.lit("day").alias("summary"), F.lit(None).cast("string").alias("country"), "*")
+        return written_once(by_country.select(*names).union(by_day.select(*names)), "line-summary")
+
+
+INVOICE_CACHED_SUMMARY_SQL = f"""
+WITH t AS (SELECT country, {INVOICE_DAY} AS date, quantity FROM invoice_lines)
+SELECT 'country' AS summary, country, CAST(NULL AS DATE) AS date, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       avg(quantity) AS avg_quantity, min(quantity) AS min_quantity, max(quantity) AS max_quantity FROM t GROUP BY country
+UNION ALL
+SELECT 'day', NULL, date, count(*), CAST(sum(quantity) AS BIGINT), avg(quantity), min(quantity), max(quantity) FROM t GROUP BY date
+"""
+
+
+def _most_frequent(lines: DataFrame, value: str) -> DataFrame:
+    """The value on most lines of each product, the smallest among equally frequent ones."""
+    counts = lines.groupBy("code", value).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("code").agg(F.min(F.struct((-F.col("n")).alias("n"), value)).alias("_best")).select("code", f"_best.{value}")
+
+
+def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per product, with the description and the price found on most of its lines.
+
+    Codes and descriptions are compared in upper case, and descriptions without needless blanks.
+    """
+    text = F.regexp_replace(F.trim(F.upper("description")), " +", " ")
+    lines = invoice_lines(spark, folder).select(
+        F.upper("stock_code").alias("code"), text.alias("text"), "quantity", "unit_price", dates.invoice_day("invoice_date").alias("day")
+    )
+    products = lines.groupBy("code").agg(F.count(F.lit(1)).alias("line_count"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    texts = _most_frequent(lines.where("text != ''"), "text")
+    prices = _most_frequent(lines.where("quantity > 0 AND unit_price > 0"), "unit_price")
+    catalog = products.join(texts, "code", "left").join(prices, "code", "left").select(
+        F.col("code").alias("stock_code"), F.col("text").alias("description"), F.col("unit_price").alias("usual_price"), "line_count", "first_day", "last_day"
+    )
+    return written_once(catalog, "products")
+
+
+PRODUCT_CATALOG_SQL = f"""
+WITH t AS (SELECT upper(stock_code) AS code, regexp_replace(trim(upper(description), ' '), ' +', ' ', 'g') AS text, quantity, unit_price,
+                  {INVOICE_DAY} AS day FROM invoice_lines),
+d AS (SELECT code, text, row_number() OVER (PARTITION BY code ORDER BY count(*) DESC, text) AS nth FROM t WHERE text <> '' GROUP BY code, text),
+p AS (SELECT code, unit_price, row_number() OVER (PARTITION BY code ORDER BY count(*) DESC, unit_price) AS nth
+      FROM t WHERE quantity > 0 AND unit_price > 0 GROUP BY code, unit_price)
+SELECT t.code AS stock_code, any_value(d.text) AS description, any_value(p.unit_price) AS usual_price, count(*) AS line_count,
+       min(day) AS first_day, max(day) AS last_day
+FROM t LEFT JOIN d ON d.code = t.code AND d.nth = 1 LEFT JOIN p ON p.code = t.code AND p.nth = 1 GROUP BY t.code
+"""
