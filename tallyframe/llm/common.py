@@ -39,7 +39,7 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
-def join_common(rows: DataFrame, lookup: DataFrame, key: str, copies: str, often: int = 1000) -> DataFrame:
+def join_common(rows: DataFrame, lookup: DataFrame, key: str, copies: str, often: int = 10_000) -> DataFrame:
     """Join stored ``rows`` with a stored table of unique keys that knows how many rows hold each key.
 
     Rows of a key held by ``often`` rows or more are joined where they are, so however common a key is, they

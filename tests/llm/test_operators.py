@@ -373,7 +373,7 @@ def test_index_survives_other_settings_and_lost_batches(spark):
 def test_common_keys_spread_over_tasks(spark):
     rows = spark.range(0, 6000, 1, 6).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
     lookup = rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.max("id").alias("last"))
-    got = join_common(rows, lookup, "key", "copies")
+    got = join_common(rows, lookup, "key", "copies", often=1000)
     assert got.count() == 6000 and got.where("key = -1").select(F.spark_partition_id()).distinct().count() > 1
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in rows.join(lookup, "key").collect()}
 
