@@ -16,6 +16,7 @@ from tallyframe.plans import (
     invoice_aggregates,
     invoice_customers,
     invoice_dates,
+    invoice_history,
     invoice_layout,
     invoice_mining,
     invoice_nested,
@@ -30,6 +31,7 @@ PLAN_MODULES = (
     invoice_aggregates,
     invoice_customers,
     invoice_dates,
+    invoice_history,
     invoice_layout,
     invoice_mining,
     invoice_nested,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import json as jsonf
 from tallyframe.operators import layout, relational, sampling
+from tallyframe.operators.networks import long_run_shares
 from tallyframe.session import fresh_subdir
 from tallyframe.sources.tables import flight_summary, read_table
 
@@ -283,3 +284,23 @@ t AS (SELECT destination, origin, TRY_CAST(regexp_extract(file_name, '([0-9]{4})
 SELECT t.*, b.flights AS previous_flights, t.flights - b.flights AS change
 FROM t LEFT JOIN t b ON b.destination IS NOT DISTINCT FROM t.destination AND b.origin IS NOT DISTINCT FROM t.origin AND b.year = t.year - 1
 """
+
+
+def rank_hubs(flights: DataFrame) -> DataFrame:
+    """The share of stops that an endless traveller makes in each country.
+
+    At each stop they board a departing flight with chance 0.85, any flight being equally likely, or else start
+    again in any country. Names are compared without outer blanks and in upper case. Repeated rows of one
+    summary file count once, and flights within a country don't count.
+    """
+    name = lambda column: F.upper(F.trim(column)).alias(column)
+    routes = flights.where("count > 0").select(name("origin_country_name"), name("dest_country_name"), "count", "file_name").distinct()
+    abroad = routes.where("origin_country_name != dest_country_name")
+    return long_run_shares(abroad, "origin_country_name", "dest_country_name", "count").withColumnsRenamed(
+        {"place": "country", "share": "hub_score"}
+    )
+
+
+def flight_hub_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country with its weight as a hub of the flight network."""
+    return rank_hubs(flight_summary(spark, folder))
