@@ -6,11 +6,11 @@ training on: a conversation whose turns are the first turns of a longer one is l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import stored
-from tallyframe.operators.windows import running_sums
+from tallyframe.llm.common import broadcast_if_small, stored
+from tallyframe.llm.running import running_sums
 from tallyframe.sources.tables import read_table
 
 # Turns, and bytes of their texts, rendered into one row; a longer conversation continues in further rows.
@@ -57,19 +57,22 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def _with_parts(spoken: DataFrame, turns_per_row: int, bytes_per_row: int) -> DataFrame:
-    """Add ``part`` to the turns of long conversations, by the number and bytes of the turns before."""
+    """Add ``part``, from 0 without gaps, and the number of ``parts`` to the turns of long conversations."""
     size = (F.octet_length("role") + F.octet_length("text")).cast("long")
-    turns = spoken.distinct().select(
-        "*",
-        F.substring("text", 1, ORDERED_CHARS).alias("head"),
-        F.xxhash64("text").alias("hash"),
-        F.lit(1).cast("long").alias("number"),
-        size.alias("up_to"),
-        size.alias("size"),
-    )
+    turns = spoken.distinct().select("*", F.lit(1).cast("long").alias("number"), size.alias("up_to"), size.alias("size"))
     placed = running_sums(turns, ["conv_id"], ["turn", "role", "head", "hash"], ["number", "up_to"], last="last")
-    part = F.floor((F.col("number") - 1) / turns_per_row) + F.floor((F.col("up_to") - F.col("size")) / bytes_per_row)
-    return placed.select(*spoken.columns, part.alias("part"))
+    block = F.floor((F.col("number") - 1) / turns_per_row) + F.floor((F.col("up_to") - F.col("size")) / bytes_per_row)
+    placed = placed.select(*spoken.columns, block.alias("block"))
+    # A text of many times ``bytes_per_row`` leaves out numbers of blocks. There is one narrow row per block here.
+    blocks = Window.partitionBy("conv_id")
+    parts = placed.select("conv_id", "block").distinct().select(
+        F.col("conv_id").alias("id"),
+        F.col("block").alias("nth"),
+        (F.row_number().over(blocks.orderBy("block")) - 1).cast("long").alias("part"),
+        F.count(F.lit(1)).over(blocks).alias("parts"),
+    )
+    same = F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("block") == F.col("nth"))
+    return placed.join(broadcast_if_small(stored(parts, "parts")), same).select(*spoken.columns, "part", "parts")
 
 
 def chat_texts(
@@ -79,15 +82,16 @@ def chat_texts(
     turns_per_row: int = TURNS_PER_ROW,
     bytes_per_row: int = BYTES_PER_ROW,
 ) -> DataFrame:
-    """Render every maximal conversation as text: conv_id, part, n_turns, copies, text.
+    """Render every maximal conversation as text: conv_id, part, parts, n_turns, copies, text.
 
     ``turns`` has conv_id, turn (a number), role and text; other columns are ignored. Each turn
     becomes ``start role newline text end newline``, in order of turn number; a null role is written
-    as ``unknown`` and a null text as an empty one. Turns without a conversation id form one
-    conversation.
+    as ``unknown`` and a null text as an empty one. Turns of one number are ordered by role, then by the
+    first ``ORDERED_CHARS`` characters of the text, then by its hash. Turns without a conversation id form
+    one conversation.
 
     A conversation of over ``turns_per_row`` turns or ``bytes_per_row`` bytes continues in further
-    rows, with rising but not always consecutive ``part``. Whatever their turn numbers, a row has at
+    rows: ``part`` counts them from 0, and ``parts`` is their number. Whatever their turn numbers, a row has at
     most ``turns_per_row`` turns, and begins no turn after ``bytes_per_row`` bytes. So an id that many
     chats share makes many rows, not one that outgrows a task.
     """
@@ -103,17 +107,17 @@ def chat_texts(
             "turn",
             F.coalesce("role", F.lit("unknown")).alias("role"),
             F.coalesce("text", F.lit("")).alias("text"),
-        )
+        ).select("*", F.substring("text", 1, ORDERED_CHARS).alias("head"), F.xxhash64("text").alias("hash"))
 
-    placed = spoken(kept.where(~long)).withColumn("part", F.lit(0).cast("long"))
+    placed = spoken(kept.where(~long)).select("*", F.lit(0).cast("long").alias("part"), F.lit(1).cast("long").alias("parts"))
     if not kept.where(long).isEmpty():
         placed = placed.union(_with_parts(spoken(kept.where(long)), turns_per_row, bytes_per_row))
-    grouped = placed.groupBy("conv_id", "part", "n_turns", "copies").agg(
-        F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("spoken")
+    grouped = placed.groupBy("conv_id", "part", "parts", "n_turns", "copies").agg(
+        F.array_sort(F.collect_set(F.struct("turn", "role", "head", "hash", "text"))).alias("spoken")
     )
     line = lambda x: F.concat(F.lit(start), x["role"], F.lit("\n"), x["text"], F.lit(end + "\n"))
     return grouped.select(
-        "conv_id", "part", "n_turns", "copies", F.array_join(F.transform("spoken", line), "").alias("text")
+        "conv_id", "part", "parts", "n_turns", "copies", F.array_join(F.transform("spoken", line), "").alias("text")
     )
 
 

@@ -146,6 +146,22 @@ def test_an_id_shared_by_many_chats_makes_many_rows(spark, limits):
     assert "".join(parts) == "".join(f"<{role}\n{text}>\n" for _, role, text in sorted(said))
     assert len(parts) >= 14 and max(text.count("<") for text in parts) <= 100
     assert {r["n_turns"] for r in found} == {1200, 1} and found[-1]["text"] == "<user\nhello>\n"
+    assert [(r["part"], r["parts"]) for r in found] == [(k, len(parts)) for k in range(len(parts))] + [(0, 1)]
+
+
+def test_texts_keep_one_order_however_a_conversation_is_split(spark):
+    # Made-up turns of one number: texts that differ only late, and one far longer than a row's limit.
+    texts = ["a" * 300 + str(k) for k in range(12)] + ["b" * 9000, "c", "", None]
+    rows = [(c, t, "user", text) for c in (1, None) for t in (c, 0) for text in texts[c or 0 :]]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    turns = turns.withColumns({"part": F.lit("x"), "parts": F.lit(7), "head": F.lit(None), "hash": F.lit(True)})
+    whole = {r["conv_id"]: r for r in conversations.chat_texts(turns, "<", ">").collect()}
+    split = conversations.chat_texts(turns, "<", ">", bytes_per_row=1000).orderBy("part").collect()
+    assert set(whole) == {1, None} and {r["parts"] for r in whole.values()} == {1}
+    for conv, row in whole.items():
+        parts = [r for r in split if r["conv_id"] == conv]
+        assert [r["part"] for r in parts] == list(range(parts[0]["parts"])) and len(parts) > 2
+        assert "".join(r["text"] for r in parts) == row["text"]
 
 
 def _hits(text, items, size):
