@@ -8,7 +8,6 @@ below instead reduce the data before the wide step, so no task has to hold a who
 - ``running_max`` range-partitions the rows by the full ordering, so a hot group is spread over
   many tasks, and writes these slices once. Each task then computes the running maximum of its slice, and a small table of slice
   maxima supplies the maximum of all earlier slices of the same group.
-- ``running_sums`` does the same for sums.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import written_once
 
+
 def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> Column:
     cond = None
     for c in cols:
@@ -82,38 +82,3 @@ def running_max(
     return joined.withColumn(name, F.greatest("_local_max", "_prior_max")).drop(
         "_seq", "_slice", "_local_max", "_prior_max"
     )
-
-
-def running_sums(df: DataFrame, groups: Sequence[str], order: Sequence[str], values: Sequence[str], last: str) -> DataFrame:
-    """Replace each of ``values`` by its sum over the rows of the group up to and including each row.
-
-    Rows are ordered by ``order`` ascending within ``groups``, nulls first; together these columns must
-    tell all rows apart. ``last`` is added: whether the row is the last of its group. Null group keys form
-    groups of their own.
-    """
-    sliced = written_once(
-        df.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()), "slices"
-    )
-    within = Window.partitionBy(*groups, "_slice").orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    others = [c for c in df.columns if c not in values]
-    local = sliced.select(
-        *others, "_slice", *(F.sum(v).over(so_far).alias(v) for v in values), F.lead(F.lit(False), 1, True).over(within).alias(last)
-    )
-    totals = sliced.groupBy(*groups, "_slice").agg(*(F.sum(v).alias(v) for v in values))
-    slices = Window.partitionBy(*groups).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
-        *groups,
-        "_slice",
-        *(F.sum(v).over(earlier).alias(f"_prior_{v}") for v in values),
-        F.row_number().over(slices).alias("_nth"),
-        F.lead(F.lit(True), 1, False).over(slices).alias("_goes_on"),
-    ).where("_nth > 1 or _goes_on")
-    # Only groups that cross a slice's edge are left, so there are at most two rows for each slice.
-    joined = local.alias("_l").join(F.broadcast(carried.alias("_r")), _null_safe_on("_l", "_r", [*groups, "_slice"]), "left")
-    return joined.select(
-        *(f"_l.{c}" for c in others),
-        *((F.col(f"_l.{v}") + F.coalesce(f"_prior_{v}", F.lit(0))).alias(v) for v in values),
-        (F.col(last) & ~F.coalesce("_goes_on", F.lit(False))).alias(last),
-    )
