@@ -146,7 +146,10 @@ def fit_rules(
     share = min(1.0, sample / sum(counts.values()))
     drawn = rows.sample(share, seed) if share < 1 else rows
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed, maxBins=64)
-    rules = tree_rules(forest.fit(drawn).toDebugString, names)
+    grown = forest.fit(drawn)
+    rules = tree_rules(grown.toDebugString, names)
+    if not rules and grown.totalNumNodes > trees:
+        raise RuntimeError("the trees have splits, but no rule could be read from their description")
     table = drawn.select("label", *names).toPandas()
     values = {name: table[name].to_numpy() for name in names}
     if not rules:

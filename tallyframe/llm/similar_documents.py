@@ -274,8 +274,11 @@ def similar_groups(
     Returns one row per document: doc_id, n_shingles and component_id, the smallest id among the
     documents that it reaches by links, itself included. Texts are sets of distinct ``words``-word
     shingles. Null, empty and blank texts have no shingle and are linked with nothing. Rows of equal
-    id stay separate. Sets and shingles are told apart by 64-bit hashes.
+    id stay separate. Sets and shingles are told apart by 64-bit hashes. ``percent`` must be from 50 to 100:
+    below that, two linked texts need not both resemble the text that their group is searched by.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError(f"percent must be from 50 to 100, not {percent}")
     texts = documents.select(F.col(id_column).alias("id"), text_of(text_column).cast("binary").alias("text"))
     context = documents.sparkSession.sparkContext
     counted = stored(document_sets(texts, words), "shingle-sets")

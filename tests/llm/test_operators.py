@@ -256,6 +256,12 @@ def test_similar_groups_lose_no_link(spark, words, percent, monkeypatch):
     assert similar_documents.similar_groups(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [33, 49, 101])
+def test_similar_groups_refuse_thresholds_that_could_lose_links(spark, percent):
+    with pytest.raises(ValueError):
+        similar_documents.similar_groups(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), 1, percent)
+
+
 @pytest.mark.parametrize("percent", [85, 80, 60])
 def test_unrelated_sets_share_no_signature(percent):
     rnd, seen = np.random.default_rng(percent), set()
