@@ -141,17 +141,18 @@ def pack_documents(
     concatenation of its pieces in order of offset, without gaps. Null and empty texts are a piece
     of the end id alone; repeated documents are packed each time; an empty table gives no rows.
 
-    Pieces that fill a sequence need no packing. The others are spread at random over tasks of about
-    ``PIECES_PER_TASK``; only their lengths move, not their ids.
+    Pieces that fill a sequence need no packing and stay where they are. The others are spread at
+    random over tasks of about ``PIECES_PER_TASK``; only their lengths are packed, and their ids
+    joined afterwards.
     """
     pieces = stored(
         token_pieces(documents, tokenizer, capacity, end_id, id_column, text_column, keep_ids), "pieces"
     )
-    about = pieces.drop("ids")
-    short = about.where(F.col("length") < capacity)
+    partial = pieces.where(F.col("length") < capacity)
+    short = partial.drop("ids")
     groups = max(1, round(short.count() / PIECES_PER_TASK))
     placed = StructType(
-        [*about.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())]
+        [*short.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())]
     )
 
     def place(key: tuple, table: pa.Table) -> pa.Table:
@@ -164,14 +165,13 @@ def pack_documents(
 
     group = F.pmod(F.xxhash64("row", "piece"), F.lit(groups)).alias("group")
     packed = short.select("*", group).groupBy("group").applyInArrow(place, placed)
-    full = about.where(F.col("length") == capacity).select(
+    if keep_ids:
+        packed = packed.join(partial.select("row", "piece", "ids"), ["row", "piece"])
+    full = pieces.where(F.col("length") == capacity).select(
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    result = packed.unionByName(full)
-    if keep_ids:
-        result = result.join(pieces.select("row", "piece", "ids"), ["row", "piece"])
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    return result.select(*columns, *["ids"] * keep_ids)
+    return packed.unionByName(full).select(*columns, *["ids"] * keep_ids)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
