@@ -225,6 +225,10 @@ class TokenShares:
             own = np.log((1 - new) * counts / max(1, words))
         return (np.logaddexp(own, math.log(new) + lattice_scores) + math.log(1 - self.end_share)) / math.log(10)
 
+    def pieces(self, lattice_scores: np.ndarray) -> np.ndarray:
+        """log10 probability of words by the segmentations alone."""
+        return (lattice_scores + math.log(1 - self.end_share)) / math.log(10)
+
     @property
     def end_share(self) -> float:
         """Probability that a text ends here rather than goes on with a word."""
@@ -238,10 +242,11 @@ def text_likelihoods(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Score every whole text: doc_id, train, n_tokens, n_known, train_tokens, base_score, score.
+    """Score every whole text: doc_id, train, n_tokens, n_known, train_tokens, base_score, score, lattice_score.
 
     Learns from the rows for which the column ``train`` is true, and scores all. ``score`` is the
-    log10 probability of the text, ``base_score`` that of an add-one word model for comparison.
+    log10 probability of the text, ``lattice_score`` that of its pieces alone, without the arcs of
+    whole words, and ``base_score`` that of an add-one word model for comparison.
     ``n_known`` counts the tokens seen in training. A null or empty text is its end alone. Texts
     are scored also if there is nothing to learn from. Rows of equal id stay separate.
 
@@ -268,16 +273,19 @@ def text_likelihoods(
             counts, scores = batch.column(1).to_numpy(), np.zeros(batch.num_rows)
             for places, rows in _by_length(batch.column(0).to_pylist()):
                 scores[places] = fitted.value.word_scores(rows)
-            columns = [*batch.columns, pa.array(shares.base(counts)), pa.array(shares.word(counts, scores))]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "count", "base", "score"])
+            found = shares.base(counts), shares.word(counts, scores), shares.pieces(scores)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], names=["word", "count", *kept])
 
-    scored = stored(words.mapInArrow(score, "word binary, count long, base double, score double"), "word-scores")
+    kept = ["base", "score", "lattice"]
+    schema = "word binary, count long, base double, score double, lattice double"
+    scored = stored(words.mapInArrow(score, schema), "word-scores")
     often = scored.where(F.col("count") >= max(1.0, FREQUENT_SHARE * shares.tokens)).collect()
-    frequent = context.broadcast({bytes(row["word"]): (row["base"], row["score"]) for row in often})
-    end = float(shares.base(np.array([n_texts]))[0]), math.log10(shares.end_share)
+    frequent = context.broadcast({bytes(row["word"]): tuple(row[name] for name in kept) for row in often})
+    ending = math.log10(shares.end_share)
+    end = float(shares.base(np.array([n_texts]))[0]), ending, ending
 
-    names = ["row", "word", "times", "n_tokens", "n_known", "base_part", "score_part", "doc_id", "train"]
-    kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    names = ["row", "word", "times", "n_tokens", "n_known", *(f"{x}_part" for x in kept), "doc_id", "train"]
+    kinds = [pa.int64(), pa.binary(), *[pa.int64()] * 3, *[pa.float64()] * 3]
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         of = frequent.value
@@ -287,19 +295,20 @@ def text_likelihoods(
                 rows, rare, times, totals = [], [], [], []
                 for row, text in zip(some.column(0).to_pylist(), some.column(1)):
                     found = text.as_py().lower().split()
-                    base, total = end
+                    base, total, pieces = end
                     n_known = int(n_texts > 0)
                     for word, n in Counter(found).items():
                         if word in of:
-                            a, b = of[word]
+                            a, b, c = of[word]
                             base += n * a
                             total += n * b
+                            pieces += n * c
                             n_known += n
                         else:
                             rows.append(row)
                             rare.append(word)
                             times.append(n)
-                    totals.append((len(found) + 1, n_known, base, total))
+                    totals.append((len(found) + 1, n_known, base, total, pieces))
                 # A text's own row is joined with nothing: no word in UTF-8 begins with this byte.
                 own = some.column(0).to_pylist()
                 columns = [
@@ -315,7 +324,7 @@ def text_likelihoods(
 
     schema = (
         "row long, word binary, times long, n_tokens long, n_known long, base_part double, "
-        f"score_part double, doc_id {texts.schema['doc_id'].dataType.simpleString()}, train boolean"
+        f"score_part double, lattice_part double, doc_id {texts.schema['doc_id'].dataType.simpleString()}, train boolean"
     )
     parts = texts.select("row", "text", "doc_id", "train").mapInArrow(spread, schema).join(scored, "word", "left")
     part = lambda name: F.sum(F.col(f"{name}_part") + F.coalesce(F.col("times") * F.col(name), F.lit(0.0)))
@@ -329,6 +338,7 @@ def text_likelihoods(
             F.lit(shares.tokens).cast("long").alias("train_tokens"),
             part("base").alias("base_score"),
             part("score").alias("score"),
+            part("lattice").alias("lattice_score"),
         )
         .drop("row")
     )
@@ -347,4 +357,5 @@ def document_likelihoods(spark: SparkSession, folder: str, tokenizer_path: str |
         "train_tokens",
         "base_score",
         "score",
+        "lattice_score",
     )

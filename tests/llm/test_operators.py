@@ -8,9 +8,11 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import math
 import os
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -312,6 +314,25 @@ def test_likelihood_of_odd_texts(spark, documents, empty):
     assert likelihood.text_likelihoods(documents, F.lit(False), definition).count() == documents.count()
 
 
+def test_word_scores_equal_a_plain_count(spark, documents):
+    definition = read_tokenizer(None, "word_bpe_49k.json")
+    found = likelihood.text_likelihoods(documents, F.col("doc_id").isin(1, 5, 6), definition).collect()
+    words = lambda text: re.findall("[^ \\t-\\r]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or "")) + [None]
+    texts = [(row["doc_id"], row["text"]) for row in documents.collect()]
+    counts = Counter(word for key, text in texts if key in (1, 5, 6) for word in words(text))
+    size = counts.total() + len(counts) + 1
+    plain = [
+        (len(words(text)), sum(word in counts for word in words(text)), sum(math.log10((counts[word] + 1) / size) for word in words(text)))
+        for _, text in texts
+    ]
+    assert {row["train_tokens"] for row in found} == {counts.total()}
+    assert sorted((r["n_tokens"], r["n_known"]) for r in found) == sorted(x[:2] for x in plain)
+    assert sorted(r["base_score"] for r in found) == pytest.approx(sorted(x[2] for x in plain))
+    # The arcs of whole words only add to what the pieces give, but for the share they take from them.
+    assert all(np.isfinite(r["lattice_score"]) and r["lattice_score"] <= -0.1 for r in found)
+    assert all(r["score"] > r["lattice_score"] for r in found if r["doc_id"] in (1, 5, 6))
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     true = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
