@@ -19,16 +19,16 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, reduce
 from heapq import merge
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import broadcast_if_small, join_common, stored, text_of
+from tallyframe.llm.common import join_common, stored, text_of
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.shingles import WORDS, Shingler, mixed
 from tallyframe.sources.tables import read_table
@@ -40,6 +40,11 @@ COMMON_SHARE = 0.001
 COUNTED_SHINGLES = 4_000_000
 # Shingles of a provisional group that one task searches; a larger group is searched by several.
 GROUP_SHINGLES = 8_000_000
+# Signatures that a task gathers before it passes them on, and shingles for which one range of signatures is made.
+GATHERED_SIGNATURES = 2_000_000
+RANGE_SHINGLES = 2_000_000
+# Sets to search at most in one reading of the texts; more take further readings.
+SETS_A_READING = 1_000_000
 
 
 class SetIndex:
@@ -159,6 +164,16 @@ class SetIndex:
                     return
 
 
+def _differences(elements: float, percent: int) -> int:
+    """The most elements that only one of two similar sets has, if they have this many together."""
+    return math.floor(elements * (100 - percent) / (100 + percent) + 1e-9)
+
+
+def _largest(size_class: int, percent: int) -> int:
+    """The size of the largest sets of a size class."""
+    return math.floor((100 / percent) ** (size_class + 1) + 1e-6)
+
+
 @lru_cache(None)
 def _parts(size_class: int, percent: int) -> tuple[int, int, int]:
     """(parts, spare, least) for pairs of which the larger set is in a size class.
@@ -167,8 +182,7 @@ def _parts(size_class: int, percent: int) -> tuple[int, int, int]:
     has an equal part of ``least`` elements or more, unless over ``spare`` parts hold fewer in both.
     Parts of one element say little: a single shared passage would link documents by them.
     """
-    largest = math.floor((100 / percent) ** (size_class + 1) + 1e-6)
-    differences = math.floor(2 * largest * (100 - percent) / (100 + percent) + 1e-9)
+    differences = _differences(2 * _largest(size_class, percent), percent)
     if differences < 20:
         return differences + 1 + min(4, differences), min(4, differences), 1
     spare = 4 + math.ceil(0.18 * differences)
@@ -184,6 +198,10 @@ def signatures(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarr
     one, then parts of all elements, common ones too. Empty parts are never signed, as they are equal in
     unrelated sets. Instead the last step signs single elements: of two similar sets in the same order, the
     first element in common is among the first of both. Common elements come last in that order.
+
+    A set of known size has more spare parts than its class. Those that a step doesn't need for parts that
+    are too small are left unsigned, the last of the smallest signed size: if all equal parts have that size,
+    there are so many that the first one is still signed in both sets.
     """
     size_class = math.floor(math.log(len(hashes)) / math.log(100 / percent) + 1e-9) if percent < 100 else 0
     own, often = hashes, hashes[:0]
@@ -193,7 +211,9 @@ def signatures(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarr
         own, often = hashes[~held], hashes[held]
     found, settled = [], True
     for k in (size_class, size_class + 1):
-        parts, spare, least = _parts(k, percent)
+        parts, _, least = _parts(k, percent)
+        partner = min(_largest(k, percent), 100 * len(hashes) // percent)
+        spare = parts - 1 - _differences(len(hashes) + partner, percent)
         edges = np.arange(parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
         numbers = np.arange(parts, dtype=np.uint64) + np.uint64(k << 40)
         for kind, elements, leasts in ((0, own, (least, 1)), (1, hashes, (least,))):
@@ -203,7 +223,10 @@ def signatures(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarr
             signed = mixed((sums[cuts[1:]] - sums[cuts[:-1]]) + mixed(numbers + np.uint64(1 + (kind << 32))))
             sizes = np.diff(cuts)
             enough = next((n for n in leasts if int((sizes < n).sum()) <= spare), None)
-            found.append(signed[sizes >= (enough or leasts[-1])])
+            chosen = sizes >= (enough or leasts[-1])
+            if enough and (unused := spare - int((sizes < enough).sum())):
+                chosen[np.flatnonzero(sizes == enough)[-unused:]] = False
+            found.append(signed[chosen])
             if enough:
                 break
         else:
@@ -218,6 +241,86 @@ def _set_id(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
 
 
+def _joined_by_signature(signatures: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """Each distinct signature, sorted, with the least of its sets, and links (a, b) from its other sets to that."""
+    order = np.argsort(signatures)
+    signatures, sets = signatures[order], sets[order]
+    starts = np.flatnonzero(np.append(True, signatures[1:] != signatures[:-1])[: len(signatures)])
+    least = np.minimum.reduceat(sets, starts) if len(starts) else sets
+    to = np.repeat(least, np.diff(np.append(starts, len(sets))))
+    other = sets != to
+    links = pa.table({"a": sets[other].view(np.int64), "b": to[other].view(np.int64)})
+    return signatures[starts], least, links.group_by(["a", "b"]).aggregate([])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The lower 40 bits of 64-bit values, all first bytes first, so that those of sorted values compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    values = np.zeros((len(packed) // 5, 8), np.uint8)
+    values[:, :5] = np.frombuffer(packed, np.uint8).reshape(5, -1).T
+    return values.view("<u8").reshape(-1)
+
+
+def _provisional_links(texts: DataFrame, words: int, percent: int, common: np.ndarray, ranges: int) -> DataFrame:
+    """Links (a, b) between sets that share a signature; a set goes by the upper 40 bits of its id.
+
+    Signatures are compared within ``ranges`` ranges, by 40 bits there. Should two sets agree in such bits by
+    chance, they are only searched together in vain. A task passes on one set for each signature.
+    """
+    left_out = texts.sparkSession.sparkContext.broadcast(common)
+    width = ((1 << 64) - 1) // ranges
+    spread = np.uint64(max(0, width.bit_length() - 40))
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        shingler, seen = Shingler(words), set()
+        found: list[np.ndarray] = []
+        owners: list[int] = []
+
+        def gathered(turn: int) -> pa.RecordBatch:
+            sets = np.repeat(np.array(owners, np.uint64), [len(x) for x in found])
+            signed, least, links = _joined_by_signature(np.concatenate(found), sets)
+            part = np.minimum(signed // np.uint64(width), np.uint64(ranges - 1))
+            place = (signed - part * np.uint64(width)) >> spread
+            held, starts = np.unique(part, return_index=True)
+            ends = np.append(starts[1:], len(signed))
+            rows = [(int(k), _packed(place[i:j]), _packed(least[i:j]), b"", b"") for k, i, j in zip(held, starts, ends)]
+            rows.append((turn % ranges, b"", b"", *(_packed(links[x].to_numpy().view(np.uint64)) for x in "ab")))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
+                names=["range", "signatures", "sets", "a", "b"],
+            )
+
+        waiting = 0
+        for batch in batches:
+            for text in batch.column(0):
+                hashes = shingler.hashes(text.as_py())
+                if len(hashes) and (own := _set_id(hashes)) not in seen:
+                    seen.add(own)
+                    found.append(signatures(hashes, left_out.value, percent))
+                    owners.append((own & ((1 << 64) - 1)) >> 24)
+                    waiting += len(found[-1])
+                    if waiting >= GATHERED_SIGNATURES:
+                        yield gathered(own)
+                        found.clear()
+                        owners.clear()
+                        waiting = 0
+        if found:
+            yield gathered(own)
+
+    def compare(table: pa.Table) -> pa.Table:
+        columns = {
+            name: np.concatenate([_unpacked(x.as_py()) for x in table[name]]) for name in ("signatures", "sets", "a", "b")
+        }
+        links = _joined_by_signature(columns["signatures"], columns["sets"])[2]
+        return pa.concat_tables([links, pa.table({x: columns[x].view(np.int64) for x in "ab"})])
+
+    signed = texts.select("text").mapInArrow(sign, "range int, signatures binary, sets binary, a binary, b binary")
+    return signed.groupBy("range").applyInArrow(compare, "a long, b long")
+
+
 def document_sets(documents: DataFrame, size: int) -> DataFrame:
     """Two kinds of rows: (id, n, set_id) for documents, (shingle, documents) for repeated shingles.
 
@@ -280,10 +383,9 @@ def similar_groups(
     if not 50 <= percent <= 100:
         raise ValueError(f"percent must be from 50 to 100, not {percent}")
     texts = documents.select(F.col(id_column).alias("id"), text_of(text_column).cast("binary").alias("text"))
-    context = documents.sparkSession.sparkContext
     counted = stored(document_sets(texts, words), "shingle-sets")
     sets = counted.where(F.col("n").isNotNull()).select("id", "n", "set_id")
-    total = sets.count()
+    total, shingles = sets.agg(F.count(F.lit(1)), F.sum("n")).first()
     common = (
         counted.where(F.col("shingle").isNotNull())
         .groupBy("shingle")
@@ -291,29 +393,12 @@ def similar_groups(
         .where(F.col("documents") >= max(8, COMMON_SHARE / 2 * total))
         .select("shingle")
     )
-    left_out = context.broadcast(np.sort(common.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)))
-
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        shingler, seen = Shingler(words), set()
-        for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                ids, found = [], [np.zeros(0, np.uint64)]
-                for text in batch.column(0).slice(first, 512):
-                    hashes = shingler.hashes(text.as_py())
-                    if len(hashes) and (own := _set_id(hashes)) not in seen:
-                        seen.add(own)
-                        found.append(signatures(hashes, left_out.value, percent))
-                        ids.append(np.full(len(found[-1]), own, np.int64))
-                columns = [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate([np.zeros(0, np.int64), *ids]))]
-                yield pa.RecordBatch.from_arrays(columns, names=["signature", "set_id"])
-
-    signed = texts.select("text").mapInArrow(sign, "signature long, set_id long")
-    least = F.min("set_id").over(Window.partitionBy("signature"))
-    together = signed.select(F.col("set_id").alias("a"), least.alias("b")).where("a != b").distinct()
-    groups = connected_components(together).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
+    left_out = np.sort(common.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    together = _provisional_links(texts, words, percent, left_out, 1 + (shingles or 0) // RANGE_SHINGLES)
+    groups = connected_components(together).select("node", F.col("component").alias("group"))
 
     classes = stored(sets.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.count(F.lit(1)).alias("copies")), "classes")
-    candidates = stored(classes.join(groups, "set_id"), "candidates")
+    candidates = stored(classes.join(groups, F.shiftrightunsigned("set_id", 24) == F.col("node")).drop("node"), "candidates")
     links = connected_components(_exact_links(texts, candidates, words, percent))
     component = links.join(classes, links["node"] == classes["set_id"])
     smallest = component.groupBy("component").agg(F.min("id").alias("smallest"))
@@ -348,11 +433,13 @@ def _exact_links(texts: DataFrame, candidates: DataFrame, words: int, percent: i
                     [*some.columns[:3], sets], names=["set_id", "group", "blocks", "hashes"]
                 ).filter(pa.array(same))
 
-    found = (
-        texts.join(broadcast_if_small(wanted), F.col("id").eqNullSafe(F.col("of")))
-        .select("set_id", "group", "blocks", "text")
-        .mapInArrow(read, "set_id long, group long, blocks int, hashes binary")
-    )
+    # The texts stay where they are, however many are wanted: each reading looks for some of them.
+    readings = 1 + wanted.count() // SETS_A_READING
+    some = [wanted.where(F.pmod(F.xxhash64("set_id"), F.lit(readings)) == k) for k in range(readings)]
+    found = reduce(
+        DataFrame.union,
+        (texts.join(F.broadcast(x), F.col("id").eqNullSafe(F.col("of"))).select("set_id", "group", "blocks", "text") for x in some),
+    ).mapInArrow(read, "set_id long, group long, blocks int, hashes binary")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     dealt = found.select("*", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     keyed = dealt.select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "hashes")

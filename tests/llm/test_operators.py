@@ -255,6 +255,10 @@ def test_similar_groups_lose_no_link(spark, words, percent, monkeypatch):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {
             k: (len(sets[k]), least[k]) for k in sets
         }
+        # Many ranges of signatures, gathered in many turns, and several readings of the texts.
+        monkeypatch.setattr(similar_documents, "GATHERED_SIGNATURES", 500)
+        monkeypatch.setattr(similar_documents, "RANGE_SHINGLES", 1000)
+        monkeypatch.setattr(similar_documents, "SETS_A_READING", 40)
     assert similar_documents.similar_groups(documents.limit(0)).count() == 0
 
 
@@ -274,6 +278,33 @@ def test_unrelated_sets_share_no_signature(percent):
         seen |= found
 
 
+@pytest.mark.parametrize("percent", [85, 80, 60])
+def test_similar_sets_share_one_of_few_signatures(percent):
+    rnd, none = np.random.default_rng(percent), np.zeros(0, np.uint64)
+    for size in [*range(2, 80), *range(100, 1500, 45)] * 3:
+        hashes = rnd.permutation(np.unique(rnd.integers(0, 1 << 64, 2 * size, dtype=np.uint64)))
+        # Taking elements away, adding some, or both, down to the threshold.
+        shared = -(-percent * size // 100)
+        for other in (hashes[:shared], np.append(hashes[:size], hashes[size : size + size * (100 - percent) // percent])):
+            found = [set(similar_documents.signatures(np.sort(x), none, percent).tolist()) for x in (hashes[:size], other)]
+            assert found[0] & found[1]
+        changed = size * (100 - percent) // (100 + percent)
+        other = np.append(hashes[changed:size], hashes[size : size + changed])
+        assert found[0] & set(similar_documents.signatures(np.sort(other), none, percent).tolist())
+        if percent == 80 and size >= 100:
+            assert len(found[0]) < 0.56 * size
+
+
+def test_provisional_links_take_little_room_and_join_shared_signatures():
+    rnd = np.random.default_rng(5)
+    signed = np.sort(rnd.integers(0, 1 << 40, 1000, dtype=np.uint64))
+    assert len(similar_documents._packed(signed)) == 5000
+    assert (similar_documents._unpacked(similar_documents._packed(signed)) == signed).all()
+    keys, sets = np.array([7, 5, 7, 5, 9], np.uint64), np.array([4, 3, 2, 3, 1], np.uint64)
+    distinct, least, links = similar_documents._joined_by_signature(keys, sets)
+    assert (distinct.tolist(), least.tolist(), links.to_pylist()) == ([5, 7, 9], [3, 2, 1], [{"a": 4, "b": 2}])
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = [(b"a", False), (b"b", False), (b"ab", False), (b"a", True), (b"b", True), (b"ab", True)]
     lattice = likelihood.Lattice.of(pieces)
