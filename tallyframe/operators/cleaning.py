@@ -33,13 +33,20 @@ def replace_values(df: DataFrame, old: Sequence, new: Sequence, subset: Sequence
     return df.na.replace(list(old), list(new), list(subset))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+# Places that rows equal in the ``together`` columns of ``distinct_rows`` are dealt to.
+PLACES = 4
+
+
+def distinct_rows(df: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """One row per distinct row; nulls compare equal.
 
-    Spark removes copies inside each task before the shuffle, so a value repeated very often
-    costs at most one row per task in the exchange.
+    Rows are dealt to tasks before any copies are looked for. A task that reads a large, well compressed file
+    thus needn't remember all of its rows. Rows that are equal in the columns ``together`` go to a few places
+    and stay side by side there, where what they share compresses well; a very common value still spreads.
     """
-    return df.distinct()
+    place = F.pmod(F.xxhash64(*df.columns), F.lit(PLACES)) if together else F.xxhash64(*df.columns)
+    dealt = df.withColumn("_place", place).repartition(*together, "_place")
+    return dealt.distinct().drop("_place")
 
 
 def fill_descriptions(description: str = "description"):

@@ -100,7 +100,7 @@ SELECT * FROM invoice_lines ORDER BY customer_id DESC NULLS LAST, description AS
 def clean_invoice_lines(lines: DataFrame) -> DataFrame:
     """Drop exact repeats, fill missing ('No Value') and empty ('UNKNOWN') descriptions and parse
     the invoice time into ``invoice_ts``; rows whose time does not parse are kept."""
-    unique = cleaning.distinct_rows(lines)
+    unique = cleaning.distinct_rows(lines, together=["file_name", "invoice_no"])
     return unique.select(
         "invoice_no",
         "stock_code",

@@ -212,3 +212,18 @@ def test_descending_ranks_spread_a_hot_group_over_tasks(spark):
     finally:
         conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert hot_parts > 1
+
+
+def test_distinct_rows_deal_rows_before_they_look_for_copies(spark):
+    rows = [("a", k % 500, 0.0 if k % 2 else -0.0, None) for k in range(4000)] + [(None, None, float("nan"), "x")] * 3
+    df = spark.createDataFrame(rows, "invoice string, line int, price double, note string")
+    for together in ([], ["invoice"]):
+        found = cleaning.distinct_rows(df, together)
+        assert found.columns == df.columns and found.count() == df.distinct().count() == 501
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        # Nothing is aggregated below the one exchange.
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+    # One very common value of the columns kept together still spreads.
+    places = df.where("invoice = 'a'").select(F.pmod(F.xxhash64(*df.columns), F.lit(cleaning.PLACES)).alias("place"))
+    assert places.distinct().count() == cleaning.PLACES
