@@ -77,7 +77,7 @@ FROM invoice_lines
 
 def invoice_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One copy of each distinct invoice line."""
-    return cleaning.distinct_rows(invoice_lines(spark, folder))
+    return cleaning.distinct_rows(invoice_lines(spark, folder), together=["file_name", "invoice_no"])
 
 
 INVOICE_LINE_DEDUP_SQL = "SELECT DISTINCT * FROM invoice_lines"
