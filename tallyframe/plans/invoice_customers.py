@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import dates
 from tallyframe.operators import clusters, matching, sketches
+from tallyframe.operators.cleaning import distinct_rows
 from tallyframe.plans._duck import INVOICE_DAY, INVOICE_TS
 from tallyframe.session import written_once
 from tallyframe.sources.tables import invoice_lines
@@ -110,9 +111,9 @@ FROM c JOIN n USING (cohort_month) GROUP BY cohort_month, month, cohort_size
 
 def customer_figures(lines: DataFrame) -> DataFrame:
     """Recency in days, number of invoices and total spend of each known customer; repeated lines count once."""
-    bought = _purchases(lines.distinct()).where("unit_price > 0")
+    bought = _purchases(lines).where("unit_price > 0")
     last_day = bought.agg(F.max("day"))
-    return bought.groupBy("customer_id").agg(
+    return distinct_rows(bought, together=["customer_id", "invoice_no"]).groupBy("customer_id").agg(
         F.max("day").alias("last"),
         F.count_distinct("invoice_no").alias("invoice_count"),
         F.sum(F.col("quantity") * F.col("unit_price")).alias("total_spend"),
