@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import dates
+from tallyframe.operators.cleaning import distinct_rows
 from tallyframe.operators.forecasts import period_forecast
 from tallyframe.session import fresh_subdir
 from tallyframe.sources import invoice_csv
@@ -27,10 +28,10 @@ def write_history(lines: DataFrame, csv_lines: DataFrame, path: str) -> DataFram
     ``history_quarantine``. File names and line numbers are no part of the history, so a file that arrives
     again, under whatever name, adds nothing to it. Both folders must be new.
     """
-    write_outcomes(invoice_csv.parse_lines(csv_lines), f"{path}/csv")
+    write_outcomes(invoice_csv.parse_lines(csv_lines), f"{path}/csv", gather=False)
     typed = lines.withColumn("invoice_ts", dates.parse_invoice_time("invoice_date")).select(*HISTORY_COLUMNS)
     valid = invoice_csv.ingested_lines(_parsed(lines.sparkSession, path)).select(*HISTORY_COLUMNS)
-    history = typed.union(valid).distinct()
+    history = distinct_rows(typed.union(valid), together=["invoice_no"])
     history.write.mode("errorifexists").parquet(f"{path}/history")
     return lines.sparkSession.read.schema(history.schema).parquet(f"{path}/history")
 
