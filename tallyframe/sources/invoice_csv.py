@@ -87,12 +87,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.col("_text").rlike(LINE_SHAPE).alias("_shaped"),
         F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(FIELD_AFTER_COMMA), 1).alias("_raw"),
     )
-    raw = {name: F.get(F.col("_raw"), i) for i, name in enumerate(FIELD_NAMES)}
-    val = {name: _unquote(r) for name, r in raw.items()}
+    # Values that several rules or columns need are columns of their own, so each is worked out once.
+    fields = split.select("*", *(_unquote(F.get("_raw", F.lit(i))).alias(f"_{name}") for i, name in enumerate(FIELD_NAMES)))
+    val = {name: F.col(f"_{name}") for name in FIELD_NAMES}
+    values = fields.select(
+        "*", parse_invoice_time(val["InvoiceDate"]).alias("_ts"), _whole_number(val["CustomerID"]).alias("_customer")
+    )
     quantity_ok = val["Quantity"].rlike(QUANTITY_SHAPE) & val["Quantity"].try_cast("int").isNotNull()
-    ts = parse_invoice_time(val["InvoiceDate"])
+    ts, customer = F.col("_ts"), F.col("_customer")
     price_ok = val["UnitPrice"].rlike(PRICE_SHAPE)
-    customer = _whole_number(val["CustomerID"])
     customer_ok = (val["CustomerID"] == "") | customer.isNotNull()
     required_ok = (val["InvoiceNo"] != "") & (val["StockCode"] != "") & (val["Country"] != "")
     reason = (
@@ -104,7 +107,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~customer_ok, F.lit("customer id is not a whole number"))
     )
     # An empty unquoted description is missing; a quoted empty one ("") is the empty string.
-    description = F.when(raw["Description"] == "", F.lit(None).cast("string")).otherwise(val["Description"])
+    description = F.when(F.get("_raw", F.lit(FIELD_NAMES.index("Description"))) == "", F.lit(None).cast("string")).otherwise(val["Description"])
     typed = F.struct(
         val["InvoiceNo"].alias("invoice_no"),
         val["StockCode"].alias("stock_code"),
@@ -119,7 +122,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.col("line"),
         reason.alias("reason"),
     )
-    return once_per_row(split, typed)
+    return once_per_row(values, typed)
 
 
 def once_per_row(df: DataFrame, row: Column) -> DataFrame:

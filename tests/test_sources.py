@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.sources import flight_json, invoice_csv
+from tallyframe.sources import flight_json, invoice_csv, outcomes
 from tallyframe.sources.lines import read_numbered_lines
 from tallyframe.streaming import daily_totals, epochs, ingest
 
@@ -331,3 +331,18 @@ def test_customer_ids_are_whole_numbers_of_64_bits(spark):
     found = {r["line_no"]: (r["customer_id"], r["reason"]) for r in parsed.collect()}
     assert [found[k + 1] for k in range(len(ids))] == [(x, None) for x in ids.values()]
     assert {found[k + 1][1] for k in range(len(ids), len(rows))} == {"customer id is not a whole number"}
+
+
+def test_csv_values_are_worked_out_once_per_line(spark):
+    lines = spark.createDataFrame([("a/b.csv", 1, "1,A,B,2,6/12/2022 13:17,1.5,7,France")], "file_name string, line_no long, line string")
+    plan = invoice_csv.parse_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    rules = next(step for step in plan.splitlines() if "Generate inline" in step)
+    assert "regexp_replace" not in rules
+
+
+def test_outcomes_can_be_written_where_they_were_parsed(spark, tmp_path):
+    parsed = spark.range(100, numPartitions=4).select("id", F.lit("line").alias("line"), F.when(F.col("id") % 10 == 0, "odd").alias("reason"))
+    for gather, files in ((True, 1), (False, 4)):
+        outcomes.write_outcomes(parsed, str(tmp_path / str(gather)), gather=gather)
+        assert len(list((tmp_path / str(gather) / "outcome=invalid").glob("*.parquet"))) == files
+        assert spark.read.parquet(str(tmp_path / str(gather))).where("outcome = 'invalid'").count() == 10
