@@ -346,3 +346,12 @@ def test_outcomes_can_be_written_where_they_were_parsed(spark, tmp_path):
         outcomes.write_outcomes(parsed, str(tmp_path / str(gather)), gather=gather)
         assert len(list((tmp_path / str(gather) / "outcome=invalid").glob("*.parquet"))) == files
         assert spark.read.parquet(str(tmp_path / str(gather))).where("outcome = 'invalid'").count() == 10
+
+
+def test_file_names_are_not_worked_out_for_each_line(spark, tmp_path, capsys):
+    _write(tmp_path / "src", "feed 1/2021-03-01.csv", CSV_LINES)
+    lines = read_numbered_lines(spark, f"{tmp_path}/src/*/*.csv")
+    assert {r.file_name for r in lines.collect()} == {"feed 1/2021-03-01.csv"}
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert "line_no" in plan and "url_decode" not in plan.lower() and "regexp" not in plan.lower()
