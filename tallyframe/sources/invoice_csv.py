@@ -72,24 +72,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Type every data line of ``(file_name, line_no, line)`` rows and name what is wrong with it.
 
     Returns the output columns plus ``line`` (the text as read) and ``reason``, which is null for a
-    valid line. Blank lines and header lines are left out. One regular-expression pass checks the
-    shape of the line and one more splits it into its fields.
+    valid line. Blank lines and header lines are left out. Most lines hold no quote and are split at
+    their commas; regular expressions check and split only the others.
     """
-    # Exactly one trailing carriage return (\z is the very end; $ would also match before it).
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), "^\ufeff", "")
+    line = F.col("line")
+    # Exactly one trailing carriage return and one leading byte-order mark.
+    mark, end = line.startswith("\ufeff").cast("int"), line.endswith("\r").cast("int")
+    text = F.substring(line, mark + 1, F.length(line) - mark - end)
     data = lines.select("file_name", "line_no", "line", text.alias("_text")).where(
         ~F.col("_text").rlike(r"^\s*\z") & (F.col("_text") != HEADER)
     )
-    split = data.select(
+    quoted = F.col("_text").contains('"')
+    in_quotes = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(FIELD_AFTER_COMMA), 1)
+    split = data.select("*", F.when(quoted, in_quotes).otherwise(F.split("_text", ",")).alias("_raw"))
+    # Values that several rules or columns need are columns of their own, so each is worked out once.
+    fields = split.select(
         "file_name",
         "line_no",
         "line",
-        F.col("_text").rlike(LINE_SHAPE).alias("_shaped"),
-        F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(FIELD_AFTER_COMMA), 1).alias("_raw"),
+        F.when(quoted, F.col("_text").rlike(LINE_SHAPE)).otherwise(F.size("_raw") == len(FIELD_NAMES)).alias("_shaped"),
+        (F.get("_raw", F.lit(FIELD_NAMES.index("Description"))) == "").alias("_undescribed"),
+        F.transform("_raw", _unquote).alias("_fields"),
     )
-    # Values that several rules or columns need are columns of their own, so each is worked out once.
-    fields = split.select("*", *(_unquote(F.get("_raw", F.lit(i))).alias(f"_{name}") for i, name in enumerate(FIELD_NAMES)))
-    val = {name: F.col(f"_{name}") for name in FIELD_NAMES}
+    val = {name: F.get("_fields", F.lit(i)) for i, name in enumerate(FIELD_NAMES)}
     values = fields.select(
         "*", parse_invoice_time(val["InvoiceDate"]).alias("_ts"), _whole_number(val["CustomerID"]).alias("_customer")
     )
@@ -107,7 +112,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~customer_ok, F.lit("customer id is not a whole number"))
     )
     # An empty unquoted description is missing; a quoted empty one ("") is the empty string.
-    description = F.when(F.get("_raw", F.lit(FIELD_NAMES.index("Description"))) == "", F.lit(None).cast("string")).otherwise(val["Description"])
+    description = F.when(~F.col("_undescribed"), val["Description"])
     typed = F.struct(
         val["InvoiceNo"].alias("invoice_no"),
         val["StockCode"].alias("stock_code"),

@@ -355,3 +355,18 @@ def test_file_names_are_not_worked_out_for_each_line(spark, tmp_path, capsys):
     lines.explain()
     plan = capsys.readouterr().out
     assert "line_no" in plan and "url_decode" not in plan.lower() and "regexp" not in plan.lower()
+
+
+def test_quarantine_reads_quoted_and_plain_lines_alike(spark, tmp_path, capsys):
+    # Made-up lines: the same fields without quotes and with them, valid and not.
+    plain = [["536365", "85123A", "LAMP", q, "3/1/2021 8:26", "2.55", "17850", "Spain"] for q in ("6", "six", "")]
+    plain += [plain[0][:7], plain[0] + ["more"]]
+    rows = [",".join(fields) for fields in plain] + [",".join(f'"{f}"' for f in fields) for fields in plain]
+    _write(tmp_path / "src", "feed1/2021-03-01.csv", [HEADER, *rows])
+    valid, quarantine = invoice_csv.read_invoice_csv(spark, f"{tmp_path}/src/*/*.csv")
+    first, second = (tuple(r)[:8] for r in valid.orderBy("line_no").collect())
+    assert first == second
+    reasons = {r.line_no: r.reason for r in quarantine.collect()}
+    assert set(reasons) == {3, 4, 5, 6, 8, 9, 10, 11} and all(reasons[n] == reasons[n + 5] for n in (3, 4, 5, 6))
+    quarantine.explain()
+    assert "url_decode" not in capsys.readouterr().out.lower()
