@@ -1,8 +1,8 @@
 """Streaming ingestion of CSV and JSON day files into tables like those of the batch ingestion.
 
-The stream itself carries file names only. Each micro-batch hands its new files to the batch reader, which
-spreads large files over many tasks, numbers the lines and parses each once; one write then stores valid and
-invalid lines apart. After a stop and restart from the same checkpoint, no line is lost and none is written
+Each micro-batch takes in whole files, up to a total size, so the number of batches follows the amount of data
+and not the number of files. Large files are spread over many tasks. The lines are numbered and parsed once, as
+in the batch ingestion; one write then stores valid and invalid lines apart. After a stop and restart from the same checkpoint, no line is lost and none is written
 twice: see ``epochs``.
 """
 
@@ -14,32 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.sources import flight_json, invoice_csv
-from tallyframe.sources.lines import read_numbered_lines
+from tallyframe.sources.lines import number_lines, text_lines
 from tallyframe.sources.outcomes import write_outcomes
 from tallyframe.streaming import epochs
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Size of the files that one micro-batch takes in, unless their number is given; a larger file is a batch of its own.
+BATCH_BYTES = 4 * 1024**3
 
 
 def _start(
-    spark: SparkSession, pattern: str, table: str, checkpoint: str, files_per_batch: int, store: Callable[[DataFrame, str], None]
+    spark: SparkSession, pattern: str, table: str, checkpoint: str, files_per_batch: int | None, store: Callable[[DataFrame, str], None]
 ) -> StreamingQuery:
-    # Only the path is selected, so the stream never opens a file.
-    arrived = (
-        spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).load(pattern).select("path")
-    )
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    arrived = text_lines(spark.readStream.option(*limit), pattern)
     epochs.prepare(spark, table)
 
     def take_in(batch: DataFrame, epoch: int) -> None:
-        files = [row.path for row in batch.collect()]  # files_per_batch names at most
-        if files:
-            epochs.publish(spark, table, epoch, lambda path: store(read_numbered_lines(spark, files), path))
+        epochs.publish(spark, table, epoch, lambda path: store(number_lines(batch), path))
 
     return arrived.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def start_invoice_csv_ingest(
-    spark: SparkSession, pattern: str, table: str, checkpoint: str, files_per_batch: int = 1000
+    spark: SparkSession, pattern: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Start taking in all CSV files now matching ``pattern``; the stream stops when it is done."""
     return _start(
@@ -49,7 +46,7 @@ def start_invoice_csv_ingest(
 
 
 def start_flight_json_ingest(
-    spark: SparkSession, pattern: str, table: str, checkpoint: str, files_per_batch: int = 1000
+    spark: SparkSession, pattern: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Start taking in all JSON files now matching ``pattern``; the stream stops when it is done."""
     return _start(

@@ -370,3 +370,16 @@ def test_quarantine_reads_quoted_and_plain_lines_alike(spark, tmp_path, capsys):
     assert set(reasons) == {3, 4, 5, 6, 8, 9, 10, 11} and all(reasons[n] == reasons[n + 5] for n in (3, 4, 5, 6))
     quarantine.explain()
     assert "url_decode" not in capsys.readouterr().out.lower()
+
+
+def test_stream_batches_follow_the_size_of_the_files(spark, tmp_path, monkeypatch):
+    src = tmp_path / "src"
+    for year in range(2015, 2019):
+        _write(src, f"src00000001/{year}-summary.json", JSON_LINES)
+    size = (src / "src00000001" / "2015-summary.json").stat().st_size
+    for limit, batches in ((2 * size, 2), (4 * size, 1)):
+        monkeypatch.setattr(ingest, "BATCH_BYTES", limit)
+        out = f"{tmp_path}/out{batches}"
+        ingest.run_to_end(ingest.start_flight_json_ingest(spark, f"{src}/*/*.json", f"{out}/table", f"{out}/checkpoint"))
+        assert epochs.commits(spark, f"{out}/table").count() == batches
+        assert _bag(ingest.read_flight_routes(spark, f"{out}/table")[0]) == _bag(flight_json.read_flight_json(spark, f"{src}/*/*.json")[0])
